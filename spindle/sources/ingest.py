@@ -28,7 +28,8 @@ LEDGER = T.StructType([
 def loaded_shards(spark: SparkSession, target: str) -> DataFrame:
     """(shard, batch) for every shard committed to the clean table at ``target``."""
     try:
-        ledger = spark.read.schema(LEDGER).json(f"{target}/_ledger")
+        ledger = (spark.read.schema(LEDGER).option("recursiveFileLookup", "true")
+                  .json(f"{target}/_ledger"))
         ledger.limit(1).count()
     except AnalysisException:
         return spark.createDataFrame([], LEDGER)
@@ -70,7 +71,7 @@ def ingest_view_shards(spark: SparkSession, base: str, target: str | None = None
         write_parquet(rows.where(valid), f"{target}/clean/batch={batch}")
         write_parquet(rows.where(~valid), f"{target}/quarantine/batch={batch}")
         (spark.createDataFrame([(s, batch) for s in shards], LEDGER).coalesce(1)
-         .write.mode("errorifexists").json(f"{target}/_ledger/batch={batch}"))
+         .write.mode("errorifexists").json(f"{target}/_ledger/{batch}"))
     clean = read_committed(spark, target)
     if clean is None:
         return spark.createDataFrame([], views.schema)

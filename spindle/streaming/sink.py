@@ -1,0 +1,83 @@
+"""A table sink for micro-batches, committed per epoch.
+
+Every micro-batch writes its rows into a new folder
+``<path>/changes/epoch=<e>/attempt=<a>`` and then records ``(e, a)`` under
+``<path>/_commits``. Readers use only committed attempts, one per epoch, so a
+batch that failed half-way is invisible and a replayed epoch (which holds
+the same rows) counts once. Nothing is overwritten or deleted.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+COMMITS = T.StructType([
+    T.StructField("epoch", T.LongType()),
+    T.StructField("attempt", T.StringType()),
+])
+
+
+class EpochLog:
+    """Per-epoch outputs of a streaming job under ``path``."""
+
+    def __init__(self, path: str):
+        self.path = path.rstrip("/")
+
+    def write(self, df: DataFrame, epoch_id: int) -> None:
+        """Write one epoch's rows as a new attempt and commit it."""
+        attempt = "a" + uuid.uuid4().hex
+        df.write.mode("errorifexists").parquet(
+            f"{self.path}/changes/epoch={epoch_id}/attempt={attempt}")
+        spark = df.sparkSession
+        (spark.createDataFrame([(int(epoch_id), attempt)], COMMITS).coalesce(1)
+         .write.mode("errorifexists").json(f"{self.path}/_commits/{epoch_id}-{attempt}"))
+
+    def committed(self, spark: SparkSession) -> DataFrame | None:
+        """Rows of the committed attempt of every epoch, with an ``epoch`` column."""
+        try:
+            commits = (spark.read.schema(COMMITS).option("recursiveFileLookup", "true")
+                       .json(f"{self.path}/_commits"))
+            chosen = commits.groupBy("epoch").agg(F.max("attempt").alias("attempt"))
+            if chosen.limit(1).count() == 0:
+                return None
+            changes = spark.read.parquet(f"{self.path}/changes")
+        except AnalysisException:
+            return None
+        changes = changes.withColumn("epoch", F.col("epoch").cast("long"))
+        return changes.join(F.broadcast(chosen), ["epoch", "attempt"], "left_semi").drop("attempt")
+
+
+class UpsertLog(EpochLog):
+    """A keyed table: the current row of a key is its row from the latest epoch."""
+
+    def __init__(self, path: str, keys: Sequence[str]):
+        super().__init__(path)
+        self.keys = list(keys)
+
+    def current(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
+        rows = self.committed(spark)
+        if rows is None:
+            return spark.createDataFrame([], schema)
+        values = [c for c in schema.fieldNames() if c not in self.keys]
+        latest = rows.groupBy(*self.keys).agg(
+            F.max_by(F.struct(*values), F.col("epoch")).alias("_v"))
+        return latest.select(*[F.col(c).cast(schema[c].dataType) for c in self.keys],
+                             *[F.col(f"_v.{c}").cast(schema[c].dataType).alias(c) for c in values])
+
+
+class SnapshotLog(EpochLog):
+    """A table rewritten whole each epoch; the current table is the latest snapshot."""
+
+    def current(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
+        rows = self.committed(spark)
+        if rows is None:
+            return spark.createDataFrame([], schema)
+        last = rows.agg(F.max("epoch").alias("epoch"))
+        return rows.join(F.broadcast(last), "epoch", "left_semi").select(
+            *[F.col(c).cast(schema[c].dataType) for c in schema.fieldNames()])
