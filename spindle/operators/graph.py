@@ -20,8 +20,11 @@ def line_degrees(lines: DataFrame, column: str = "value", skip_empty: bool = Fal
     out = lines.select(parts.alias("_parts"))
     if skip_empty:
         out = out.where(F.size("_parts") > 0)
+    # split always yields a first piece, so the id is never null; saying so
+    # keeps the plans of the degree table identical wherever it is reused
     return out.select(F.get("_parts", 0).alias("id"),
-                      (F.size("_parts") - 1).cast("long").alias("connections"))
+                      (F.size("_parts") - 1).cast("long").alias("connections")) \
+        .where(F.col("id").isNotNull())
 
 
 def node_degrees(degrees_by_line: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spindle.session import fresh_path, write_parquet
-from spindle.sources.tables import read_table
+from spindle.sources.tables import SCHEMAS, read_table
 
 LEDGER = T.StructType([
     T.StructField("shard", T.StringType()),
@@ -41,16 +41,17 @@ def read_committed(spark: SparkSession, target: str, part: str = "clean") -> Dat
     batches = [r.batch for r in loaded_shards(spark, target).select("batch").distinct().collect()]
     if not batches:
         return None
-    paths = [f"{target}/{part}/batch={b}" for b in batches]
-    return spark.read.option("basePath", f"{target}/{part}").parquet(*paths).drop("batch")
+    paths = [f"{target}/batches/batch={b}/part={part}" for b in batches]
+    return spark.read.schema(SCHEMAS["chapter_views"]).parquet(*paths)
 
 
 def ingest_view_shards(spark: SparkSession, base: str, target: str | None = None,
-                       shards_per_batch: int = 64, max_batches: int | None = None) -> DataFrame:
+                       shards_per_batch: int = 128, max_batches: int | None = None) -> DataFrame:
     """Load every view shard into a clean view table at ``target``; return its rows.
 
     A row is clean when user_id, chapter_id and viewed_at are all present;
-    the rest go to the quarantine with their shard. Repeated and late rows
+    the rest go to the quarantine with their shard. Each batch is one scan
+    that writes both parts. Repeated and late rows
     are kept. Shards already in the ledger are skipped, so running again, or
     after a stop (``max_batches`` stops early on purpose), loads exactly the
     missing shards.
@@ -67,9 +68,9 @@ def ingest_view_shards(spark: SparkSession, base: str, target: str | None = None
             break
         shards = pending[start:start + shards_per_batch]
         batch = uuid.uuid4().hex
-        rows = views.where(F.col("shard").isin(shards))
-        write_parquet(rows.where(valid), f"{target}/clean/batch={batch}")
-        write_parquet(rows.where(~valid), f"{target}/quarantine/batch={batch}")
+        rows = views.where(F.col("shard").isin(shards)).withColumn(
+            "part", F.when(valid, "clean").otherwise("quarantine"))
+        write_parquet(rows, f"{target}/batches/batch={batch}", partition_by=["part"])
         (spark.createDataFrame([(s, batch) for s in shards], LEDGER).coalesce(1)
          .write.mode("errorifexists").json(f"{target}/_ledger/{batch}"))
     clean = read_committed(spark, target)

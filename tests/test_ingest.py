@@ -20,7 +20,7 @@ def test_ingest_resumes_without_loss_or_doubling(spark, data_dir):
     assert 0 < loaded <= 100
     # a batch that died before committing leaves rows no reader may see
     orphan = _valid_views(spark, base).limit(5)
-    orphan.write.parquet(os.path.join(target, "clean", "batch=deadbeef"))
+    orphan.write.parquet(os.path.join(target, "batches", "batch=deadbeef", "part=clean"))
     full = ingest.ingest_view_shards(spark, base, target, shards_per_batch=50)
     expected = sorted(_valid_views(spark, base).collect())
     assert sorted(full.collect()) == expected
