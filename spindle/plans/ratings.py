@@ -127,16 +127,19 @@ def fold_item_similarity(spark: SparkSession, base: str, k: int = FOLDS,
     return spark.read.parquet(target).select("fold", "item1", "item2", "score", "num_pairs")
 
 
-def holdout_item_similarity(spark: SparkSession, base: str,
-                            target: str | None = None) -> DataFrame:
-    """Item similarity on the training set of each per-user holdout, one table per set."""
-    rows = holdout_rows(spark, base)
+def _holdout_similarity(rows: DataFrame) -> DataFrame:
     names = list(HOLDOUTS)
     flags = rows.groupBy(*RATING_COLUMNS).agg(*[
         F.max(F.when((F.col("set_name") == n) & (F.col("split") == "test"), 1).otherwise(0))
         .alias(f"_t{i}") for i, n in enumerate(names)])
     mask = sum((F.col(f"_t{i}") * (1 << i) for i in range(len(names))), F.lit(0))
-    out = sim.grouped_similarity(flags, mask, names, "set_name")
+    return sim.grouped_similarity(flags, mask, names, "set_name")
+
+
+def holdout_item_similarity(spark: SparkSession, base: str,
+                            target: str | None = None) -> DataFrame:
+    """Item similarity on the training set of each per-user holdout, one table per set."""
+    out = _holdout_similarity(holdout_rows(spark, base))
     target = target or fresh_path(spark, "holdout_item_similarity")
     write_parquet(out, target, partition_by=["set_name"])
     return spark.read.parquet(target).select("set_name", "item1", "item2", "score", "num_pairs")
@@ -152,3 +155,14 @@ def merge_latest_ratings(spark: SparkSession, base: str, target: str | None = No
     target = target or fresh_path(spark, "latest_ratings")
     write_parquet(ingest.latest_ratings(_ratings(spark, base)), target)
     return spark.read.parquet(target)
+
+
+def similarity_holdout_error(spark: SparkSession, base: str) -> DataFrame:
+    """Prediction error of item similarity on each per-user holdout.
+
+    Similarity is learned on each holdout's training lines and used to
+    predict its test ratings; see ``similarity.holdout_prediction_error``.
+    """
+    rows = holdout_rows(spark, base)
+    sims = checkpoint_table(_holdout_similarity(rows), "holdout_similarity")
+    return sim.holdout_prediction_error(rows, sims)
