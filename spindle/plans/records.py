@@ -67,7 +67,7 @@ def count_by_flag(spark: SparkSession, base: str) -> DataFrame:
 def serialize_records(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Records written back as comma-separated lines (also written as a text file)."""
     lines = rec.serialize(_records(spark, base))
-    write_text(lines, "line", target or fresh_path(spark, "record_text"), order_by=["line_id"])
+    write_text(lines, "line", target or fresh_path(spark, "record_text"))
     return lines
 
 

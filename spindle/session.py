@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +13,16 @@ def work_root(spark: SparkSession) -> str:
 
     Jobs write their outputs, quarantines and lineage cuts below it, so on a
     cluster it must be a shared file system (HDFS, object store). It is read
-    from the session (``spark.checkpoint.dir``); the library never invents a
-    machine-local folder.
+    from the session (``spark.checkpoint.dir``). Only a local-mode session
+    without one gets a private temporary folder; on a cluster the setting
+    is required.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root and spark.sparkContext.master.startswith("local"):
+            # a local-mode session runs on one machine, so a private folder is shared enough
+            root = tempfile.mkdtemp(prefix="spindle-")
         if root:
             spark.sparkContext.setCheckpointDir(root)
     if not root:
