@@ -39,8 +39,9 @@ def level_counts(parsed: DataFrame) -> DataFrame:
 def with_level_total(counts: DataFrame) -> DataFrame:
     """Attach ``n_levels``, the number of levels, to every row.
 
-    It is a scalar subquery over the already-aggregated counts, so no
-    window over the whole table and no cross join is needed.
+    It is a scalar subquery over the counts, so no window over the whole
+    table and no cross join is needed; pass written counts so the subquery
+    does not aggregate the log a second time.
     """
     n_levels = counts.select(F.count(F.lit(1))).scalar()
     return counts.withColumn("n_levels", n_levels.cast("long"))

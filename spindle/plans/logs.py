@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spindle.operators import logs
-from spindle.session import fresh_path, write_parquet
+from spindle.session import checkpoint_table, fresh_path, write_parquet
 from spindle.sources.tables import read_table
 
 
@@ -26,7 +26,8 @@ def parse_log_lines(spark: SparkSession, base: str, target: str | None = None) -
 def log_level_summary(spark: SparkSession, base: str) -> DataFrame:
     """Lines per level and the number of levels; malformed lines are set aside, not fatal."""
     parsed, _ = _split(spark, base)
-    return logs.with_level_total(logs.level_counts(parsed))
+    counts = checkpoint_table(logs.level_counts(parsed), "level_counts")
+    return logs.with_level_total(counts)
 
 
 def collect_dates_by_level(spark: SparkSession, base: str) -> DataFrame:
