@@ -65,7 +65,7 @@ def checkpoint_table(df: DataFrame, name: str) -> DataFrame:
 
 def build_session(master: str | None = None, app_name: str = "spindle",
                   shuffle_partitions: int | None = None) -> SparkSession:
-    """A session with adaptive execution on and UTC timestamps.
+    """A session with adaptive execution on, UTC timestamps and a RocksDB state store.
 
     On a cluster pass ``master=None`` and let ``spark-submit`` decide; size
     ``shuffle_partitions`` to roughly input bytes / 128 MB.
@@ -79,6 +79,9 @@ def build_session(master: str | None = None, app_name: str = "spindle",
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        # stream state (per user-film or user-chapter key) may outgrow memory
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

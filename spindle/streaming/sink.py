@@ -5,6 +5,10 @@ Every micro-batch writes its rows into a new folder
 ``<path>/_commits``. Readers use only committed attempts, one per epoch, so a
 batch that failed half-way is invisible and a replayed epoch (which holds
 the same rows) counts once. Nothing is overwritten or deleted.
+
+A keyed table is compacted every ``compact_every`` epochs: the current rows
+are written as a snapshot that later reads start from, so reading the table
+does not slow down as the stream ages.
 """
 
 from __future__ import annotations
@@ -20,6 +24,7 @@ from pyspark.sql import types as T
 COMMITS = T.StructType([
     T.StructField("epoch", T.LongType()),
     T.StructField("attempt", T.StringType()),
+    T.StructField("kind", T.StringType()),
 ])
 
 
@@ -29,41 +34,85 @@ class EpochLog:
     def __init__(self, path: str):
         self.path = path.rstrip("/")
 
-    def write(self, df: DataFrame, epoch_id: int) -> None:
-        """Write one epoch's rows as a new attempt and commit it."""
+    def _commit(self, spark: SparkSession, epoch_id: int, attempt: str, kind: str) -> None:
+        (spark.createDataFrame([(int(epoch_id), attempt, kind)], COMMITS).coalesce(1)
+         .write.mode("errorifexists").json(f"{self.path}/_commits/{kind}-{epoch_id}-{attempt}"))
+
+    def _write(self, df: DataFrame, epoch_id: int, kind: str) -> None:
         attempt = "a" + uuid.uuid4().hex
         df.write.mode("errorifexists").parquet(
-            f"{self.path}/changes/epoch={epoch_id}/attempt={attempt}")
-        spark = df.sparkSession
-        (spark.createDataFrame([(int(epoch_id), attempt)], COMMITS).coalesce(1)
-         .write.mode("errorifexists").json(f"{self.path}/_commits/{epoch_id}-{attempt}"))
+            f"{self.path}/{kind}/epoch={epoch_id}/attempt={attempt}")
+        self._commit(df.sparkSession, epoch_id, attempt, kind)
 
-    def committed(self, spark: SparkSession) -> DataFrame | None:
-        """Rows of the committed attempt of every epoch, with an ``epoch`` column."""
+    def write(self, df: DataFrame, epoch_id: int) -> None:
+        """Write one epoch's rows as a new attempt and commit it."""
+        self._write(df, epoch_id, "changes")
+
+    def _commits(self, spark: SparkSession) -> DataFrame | None:
         try:
             commits = (spark.read.schema(COMMITS).option("recursiveFileLookup", "true")
                        .json(f"{self.path}/_commits"))
-            chosen = commits.groupBy("epoch").agg(F.max("attempt").alias("attempt"))
+            chosen = commits.groupBy("kind", "epoch").agg(F.max("attempt").alias("attempt"))
             if chosen.limit(1).count() == 0:
                 return None
-            changes = spark.read.parquet(f"{self.path}/changes")
         except AnalysisException:
             return None
-        changes = changes.withColumn("epoch", F.col("epoch").cast("long"))
-        return changes.join(F.broadcast(chosen), ["epoch", "attempt"], "left_semi").drop("attempt")
+        return chosen
+
+    def _read(self, spark: SparkSession, chosen: DataFrame, kind: str,
+              after_epoch: int | None = None) -> DataFrame | None:
+        picked = chosen.where(F.col("kind") == kind).drop("kind")
+        if after_epoch is not None:
+            picked = picked.where(F.col("epoch") > after_epoch)
+        if picked.limit(1).count() == 0:
+            return None
+        rows = spark.read.parquet(f"{self.path}/{kind}")
+        rows = rows.withColumn("epoch", F.col("epoch").cast("long"))
+        return rows.join(F.broadcast(picked), ["epoch", "attempt"], "left_semi").drop("attempt")
+
+    def committed(self, spark: SparkSession) -> DataFrame | None:
+        """Rows of the committed attempt of every epoch, with an ``epoch`` column."""
+        chosen = self._commits(spark)
+        if chosen is None:
+            return None
+        return self._read(spark, chosen, "changes")
 
 
 class UpsertLog(EpochLog):
     """A keyed table: the current row of a key is its row from the latest epoch."""
 
-    def __init__(self, path: str, keys: Sequence[str]):
+    def __init__(self, path: str, keys: Sequence[str], schema: T.StructType,
+                 compact_every: int = 20):
         super().__init__(path)
         self.keys = list(keys)
+        self.schema = schema
+        self.compact_every = compact_every
 
-    def current(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
-        rows = self.committed(spark)
-        if rows is None:
+    def write(self, df: DataFrame, epoch_id: int) -> None:
+        super().write(df, epoch_id)
+        if self.compact_every and epoch_id > 0 and epoch_id % self.compact_every == 0:
+            spark = df.sparkSession
+            self._write(self.current(spark), epoch_id, "snapshots")
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        """The current table: the latest snapshot updated by the changes after it."""
+        schema = self.schema
+        chosen = self._commits(spark)
+        if chosen is None:
+            return spark.createDataFrame([], schema)
+        snaps = chosen.where(F.col("kind") == "snapshots").agg(F.max("epoch")).first()[0]
+        parts = []
+        if snaps is not None:
+            base = self._read(spark, chosen.where(F.col("epoch") == snaps), "snapshots")
+            parts.append(base.withColumn("epoch", F.lit(snaps).cast("long")))
+        changes = self._read(spark, chosen, "changes", after_epoch=snaps)
+        if changes is not None:
+            parts.append(changes)
+        if not parts:
             return spark.createDataFrame([], schema)
+        rows = parts[0]
+        for more in parts[1:]:
+            rows = rows.unionByName(more)
         values = [c for c in schema.fieldNames() if c not in self.keys]
         latest = rows.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), F.col("epoch")).alias("_v"))
@@ -75,9 +124,9 @@ class SnapshotLog(EpochLog):
     """A table rewritten whole each epoch; the current table is the latest snapshot."""
 
     def current(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
-        rows = self.committed(spark)
-        if rows is None:
+        chosen = self._commits(spark)
+        if chosen is None:
             return spark.createDataFrame([], schema)
-        last = rows.agg(F.max("epoch").alias("epoch"))
-        return rows.join(F.broadcast(last), "epoch", "left_semi").select(
-            *[F.col(c).cast(schema[c].dataType) for c in schema.fieldNames()])
+        last = chosen.where(F.col("kind") == "changes").agg(F.max("epoch")).first()[0]
+        rows = self._read(spark, chosen.where(F.col("epoch") == last), "changes")
+        return rows.select(*[F.col(c).cast(schema[c].dataType) for c in schema.fieldNames()])
