@@ -151,10 +151,14 @@ def ingest_ratings(spark: SparkSession, base: str, target: str | None = None) ->
 
 
 def merge_latest_ratings(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
-    """One current rating per user and film, the later line replacing the earlier."""
+    """Upsert the ratings file into the current-ratings table at ``target``.
+
+    One row per user and film: the line with the greatest rated_at, then
+    line_no. Merging into an existing table (from earlier files) gives the
+    same rows as merging everything at once.
+    """
     target = target or fresh_path(spark, "latest_ratings")
-    write_parquet(ingest.latest_ratings(_ratings(spark, base)), target)
-    return spark.read.parquet(target)
+    return ingest.merge_ratings(spark, target, _ratings(spark, base))
 
 
 def similarity_holdout_error(spark: SparkSession, base: str) -> DataFrame:

@@ -119,3 +119,26 @@ def upsert_latest(current: DataFrame, updates: DataFrame) -> DataFrame:
     """Merge ``updates`` into the ``current`` latest-rating table by (user_id, item_id)."""
     cols = ["user_id", "item_id", "rating", "rated_at", "line_no"]
     return latest_ratings(current.select(*cols).unionByName(updates.select(*cols)))
+
+
+LATEST_RATINGS = T.StructType([
+    T.StructField("user_id", T.LongType()), T.StructField("item_id", T.IntegerType()),
+    T.StructField("rating", T.IntegerType()), T.StructField("rated_at", T.LongType()),
+    T.StructField("line_no", T.LongType())])
+
+
+def merge_ratings(spark: SparkSession, table: str, updates: DataFrame) -> DataFrame:
+    """Upsert rating lines into the current-ratings table at ``table``.
+
+    Each merge reads the newest committed version, keeps per (user, film) the
+    line with the greatest (rated_at, line_no) among it and ``updates``, and
+    commits the result as the next version; an older line arriving late
+    never replaces a newer one. Returns the new current table.
+    """
+    from spindle.streaming.sink import SnapshotLog
+
+    log = SnapshotLog(table)
+    last = log.last_epoch(spark)
+    current = log.current(spark, LATEST_RATINGS)
+    log.write(upsert_latest(current, updates), 0 if last is None else last + 1)
+    return log.current(spark, LATEST_RATINGS)

@@ -48,3 +48,13 @@ def test_merge_in_batches_equals_one_pass(spark, data_dir):
     for r in (1, 2):
         current = ingest.upsert_latest(current, ratings.where(F.col("line_no") % 3 == r))
     assert sorted(current.collect()) == sorted(one_pass.collect())
+
+
+def test_versioned_ratings_table_merges_batches(spark, data_dir):
+    base = os.path.join(data_dir, "odd")
+    ratings = read_table(spark, base, "movie_ratings")
+    table = os.path.join(tempfile.mkdtemp(), "current")
+    # later lines first: an older line arriving afterwards must not win
+    for r in (2, 0, 1):
+        current = ingest.merge_ratings(spark, table, ratings.where(F.col("line_no") % 3 == r))
+    assert sorted(current.collect()) == sorted(ingest.latest_ratings(ratings).collect())
