@@ -81,10 +81,8 @@ def kfold_splits(spark: SparkSession, base: str, k: int = FOLDS,
 
     The sets are written as tab-separated text sorted by user, then film.
     """
-    blocks = kfold_blocks(spark, base, k)
-    rows = blocks.withColumn("fold", F.explode(F.sequence(F.lit(1), F.lit(k))))
-    split = F.when(F.col("block") == F.col("fold"), "test").otherwise("train")
-    out = rows.select(F.col("fold").cast("int"), split.alias("split"), *RATING_COLUMNS)
+    out = splits.kfold_rows(kfold_blocks(spark, base, k), k).select(
+        "fold", "split", *RATING_COLUMNS)
     write_splits(out, target or fresh_path(spark, "kfold_splits"), "fold",
                  ["user_id", "item_id", "line_no"],
                  ["user_id", "item_id", "rating", "rated_at", "line_no"])

@@ -49,3 +49,11 @@ def test_folds_are_disjoint_and_complete(spark):
     assert sizes == [200] * 5
     assert blocks.select("pos_key").distinct().count() == 1000
     assert splits.kfold_train(blocks, 2).count() == 800
+
+
+def test_kfold_rows_one_test_set_per_row(spark):
+    blocks = splits.kfold_assign(_rows(spark), "pos_key", 3)
+    rows = splits.kfold_rows(blocks, 3)
+    assert rows.count() == 3 * len(USERS)
+    tests = rows.where(F.col("split") == "test").groupBy("pos_key").count().collect()
+    assert sorted(r["count"] for r in tests) == [1] * len(USERS)
