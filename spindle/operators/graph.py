@@ -63,3 +63,8 @@ def by_name(nodes: DataFrame, limit: int | None = None) -> DataFrame:
     """Sort by name, then id (null names first); ``limit`` keeps the first rows."""
     out = nodes.orderBy(F.asc("name"), F.asc("id"))
     return out.limit(limit) if limit is not None else out
+
+
+def degree_histogram(degrees: DataFrame) -> DataFrame:
+    """(connections, n_nodes): how many nodes have each degree."""
+    return degrees.groupBy("connections").agg(F.count(F.lit(1)).alias("n_nodes"))

@@ -32,3 +32,9 @@ def course_ranking(spark: SparkSession, base: str, target: str | None = None) ->
     target = target or fresh_path(spark, "course_ranking")
     write_parquet(ranked.coalesce(1), target)
     return spark.read.parquet(target).orderBy(F.desc("score"), F.asc("course_id"))
+
+
+def course_tier_breakdown(spark: SparkSession, base: str) -> DataFrame:
+    """Viewers of each course per completion tier, with the course title."""
+    return eng.tier_breakdown(user_course_progress(spark, base),
+                              read_table(spark, base, "course_titles"))

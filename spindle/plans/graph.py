@@ -58,3 +58,8 @@ def most_connected_clean(spark: SparkSession, base: str) -> DataFrame:
 def least_connected_clean(spark: SparkSession, base: str) -> DataFrame:
     """Names of the lowest-degree nodes, stray spaces in lines ignored."""
     return _extreme_named(spark, base, "min", skip_empty=True)
+
+
+def degree_histogram(spark: SparkSession, base: str) -> DataFrame:
+    """Number of nodes per degree."""
+    return graph.degree_histogram(_degrees(spark, base))

@@ -168,3 +168,9 @@ def similarity_holdout_error(spark: SparkSession, base: str) -> DataFrame:
     rows = holdout_rows(spark, base)
     sims = checkpoint_table(_holdout_similarity(rows), "holdout_similarity")
     return sim.holdout_prediction_error(rows, sims)
+
+
+def item_rating_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Ratings, raters and mean stars per film, over valid rating lines."""
+    valid = _ratings(spark, base).where(ingest.rating_is_valid())
+    return sim.rating_stats(valid)
