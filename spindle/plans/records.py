@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spindle.operators import records as rec
-from spindle.session import fresh_path, write_parquet
+from spindle.session import checkpoint_table, fresh_path, write_parquet
 from spindle.sources.sinks import write_report, write_text
 from spindle.sources.tables import read_table
 
@@ -35,7 +35,10 @@ def record_fragments(spark: SparkSession, base: str) -> DataFrame:
 def fragment_totals(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Int and double totals of the fragments per letter; writes a tab-separated
     report line per letter (double total to six decimals)."""
-    totals = rec.sums_by_key(rec.fragments(_records(spark, base)))
+    # the totals are one row per letter: write them once and report from the copy,
+    # so the record lines are scanned a single time
+    totals = checkpoint_table(rec.sums_by_key(rec.fragments(_records(spark, base))),
+                              "fragment_totals")
     write_report(totals, rec.FRAGMENT_TOTALS_TEMPLATE, ["letter", "int_sum", "double_sum"],
                  target or fresh_path(spark, "fragment_totals"), order_by=["letter"])
     return totals
@@ -43,7 +46,7 @@ def fragment_totals(spark: SparkSession, base: str, target: str | None = None) -
 
 def letter_totals_report(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Per-letter totals of whole records with a formatted report line, also written as text."""
-    totals = rec.sums_by_key(_records(spark, base))
+    totals = checkpoint_table(rec.sums_by_key(_records(spark, base)), "letter_totals")
     report = rec.format_report(totals, rec.LETTER_TOTALS_TEMPLATE, "letter", "int_sum", "double_sum")
     write_text(report, "line", target or fresh_path(spark, "letter_totals"), order_by=["letter"])
     return report
