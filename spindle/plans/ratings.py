@@ -34,10 +34,11 @@ def co_rating_pair_load(spark: SparkSession, base: str) -> DataFrame:
     return sim.pair_load(_ratings(spark, base))
 
 
-def item_similarity(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+def item_similarity(spark: SparkSession, base: str, target: str | None = None,
+                    target_pairs: int = sim.TARGET_PAIRS_PER_TASK) -> DataFrame:
     """Cosine similarity of every co-rated film pair, written for repeated lookups."""
     target = target or fresh_path(spark, "item_similarity")
-    write_parquet(sim.item_similarity(_ratings(spark, base)), target)
+    write_parquet(sim.item_similarity(_ratings(spark, base), target_pairs=target_pairs), target)
     return spark.read.parquet(target)
 
 
@@ -48,9 +49,11 @@ def similar_items(spark: SparkSession, base: str, item_id: int = QUERY_ITEM,
     return sim.with_titles(top, read_table(spark, base, "movie_catalog"))
 
 
-def all_item_neighbors(spark: SparkSession, base: str, k: int = sim.NEIGHBORS) -> DataFrame:
+def all_item_neighbors(spark: SparkSession, base: str, k: int = sim.NEIGHBORS,
+                       target_pairs: int = sim.TARGET_PAIRS_PER_TASK) -> DataFrame:
     """Every film's ``k`` most similar films under the lookup thresholds."""
-    pairs = checkpoint_table(sim.item_similarity(_ratings(spark, base)), "similarity_pairs")
+    pairs = checkpoint_table(sim.item_similarity(_ratings(spark, base), target_pairs=target_pairs),
+                             "similarity_pairs")
     return sim.all_neighbors(pairs, k)
 
 
@@ -109,7 +112,8 @@ def holdout_splits(spark: SparkSession, base: str, target: str | None = None) ->
 
 
 def fold_item_similarity(spark: SparkSession, base: str, k: int = FOLDS,
-                         target: str | None = None) -> DataFrame:
+                         target: str | None = None,
+                         target_pairs: int = sim.TARGET_PAIRS_PER_TASK) -> DataFrame:
     """Item similarity on the training set of each fold, one table per fold.
 
     One pair join serves all folds: each line carries the bit of the fold
@@ -118,26 +122,27 @@ def fold_item_similarity(spark: SparkSession, base: str, k: int = FOLDS,
     """
     blocks = kfold_blocks(spark, base, k)
     mask = F.call_function("shiftleft", F.lit(1), F.col("block") - 1)
-    out = sim.grouped_similarity(blocks, mask, list(range(1, k + 1)), "fold")
+    out = sim.grouped_similarity(blocks, mask, list(range(1, k + 1)), "fold",
+                                 target_pairs=target_pairs)
     out = out.select(F.col("fold").cast("int"), "item1", "item2", "score", "num_pairs")
     target = target or fresh_path(spark, "fold_item_similarity")
     write_parquet(out, target, partition_by=["fold"])
     return spark.read.parquet(target).select("fold", "item1", "item2", "score", "num_pairs")
 
 
-def _holdout_similarity(rows: DataFrame) -> DataFrame:
+def _holdout_similarity(rows: DataFrame, target_pairs: int = sim.TARGET_PAIRS_PER_TASK) -> DataFrame:
     names = list(HOLDOUTS)
     flags = rows.groupBy(*RATING_COLUMNS).agg(*[
         F.max(F.when((F.col("set_name") == n) & (F.col("split") == "test"), 1).otherwise(0))
         .alias(f"_t{i}") for i, n in enumerate(names)])
     mask = sum((F.col(f"_t{i}") * (1 << i) for i in range(len(names))), F.lit(0))
-    return sim.grouped_similarity(flags, mask, names, "set_name")
+    return sim.grouped_similarity(flags, mask, names, "set_name", target_pairs=target_pairs)
 
 
-def holdout_item_similarity(spark: SparkSession, base: str,
-                            target: str | None = None) -> DataFrame:
+def holdout_item_similarity(spark: SparkSession, base: str, target: str | None = None,
+                            target_pairs: int = sim.TARGET_PAIRS_PER_TASK) -> DataFrame:
     """Item similarity on the training set of each per-user holdout, one table per set."""
-    out = _holdout_similarity(holdout_rows(spark, base))
+    out = _holdout_similarity(holdout_rows(spark, base), target_pairs)
     target = target or fresh_path(spark, "holdout_item_similarity")
     write_parquet(out, target, partition_by=["set_name"])
     return spark.read.parquet(target).select("set_name", "item1", "item2", "score", "num_pairs")
