@@ -52,8 +52,7 @@ def similar_items(spark: SparkSession, base: str, item_id: int = QUERY_ITEM,
 def all_item_neighbors(spark: SparkSession, base: str, k: int = sim.NEIGHBORS,
                        target_pairs: int = sim.TARGET_PAIRS_PER_TASK) -> DataFrame:
     """Every film's ``k`` most similar films under the lookup thresholds."""
-    pairs = checkpoint_table(sim.item_similarity(_ratings(spark, base), target_pairs=target_pairs),
-                             "similarity_pairs")
+    pairs = sim.item_similarity(_ratings(spark, base), target_pairs=target_pairs)
     return sim.all_neighbors(pairs, k)
 
 
