@@ -138,7 +138,6 @@ def merge_ratings(spark: SparkSession, table: str, updates: DataFrame) -> DataFr
     from spindle.streaming.sink import SnapshotLog
 
     log = SnapshotLog(table)
-    last = log.last_epoch(spark)
-    current = log.current(spark, LATEST_RATINGS)
-    log.write(upsert_latest(current, updates), 0 if last is None else last + 1)
-    return log.current(spark, LATEST_RATINGS)
+    current, last = log.current_with_epoch(spark, LATEST_RATINGS)
+    path = log.write(upsert_latest(current, updates), 0 if last is None else last + 1)
+    return spark.read.schema(LATEST_RATINGS).parquet(path)

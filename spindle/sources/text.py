@@ -80,13 +80,20 @@ ITEMS = T.StructType([
 ])
 
 
+CATALOG_TEXT = T.StructType([
+    T.StructField("item_text", T.StringType()),
+    T.StructField("title", T.StringType()),
+])
+
+
 def scan_latin1_catalog(spark: SparkSession, path: str) -> DataFrame:
-    """(item_id, title) from the first two fields of a pipe-separated ISO-8859-1 file."""
-    raw = spark.read.option("encoding", "ISO-8859-1").option("sep", "|") \
-        .option("quote", "\u0000").csv(path)
-    first, second = raw.columns[0], raw.columns[1] if len(raw.columns) > 1 else None
-    title = F.col(second) if second else F.lit(None).cast("string")
-    return raw.select(F.col(first).try_cast("int").alias("item_id"), title.alias("title"))
+    """(item_id, title) from the first two fields of a pipe-separated ISO-8859-1 file.
+
+    Later fields are ignored; quotes are ordinary characters; a bad id is null.
+    """
+    raw = (spark.read.schema(CATALOG_TEXT).option("encoding", "ISO-8859-1").option("sep", "|")
+           .option("quote", "\u0000").option("mode", "PERMISSIVE").csv(path))
+    return raw.select(F.col("item_text").try_cast("int").alias("item_id"), "title")
 
 
 NAMES = T.StructType([

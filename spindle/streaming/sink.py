@@ -38,15 +38,16 @@ class EpochLog:
         (spark.createDataFrame([(int(epoch_id), attempt, kind)], COMMITS).coalesce(1)
          .write.mode("errorifexists").json(f"{self.path}/_commits/{kind}-{epoch_id}-{attempt}"))
 
-    def _write(self, df: DataFrame, epoch_id: int, kind: str) -> None:
+    def _write(self, df: DataFrame, epoch_id: int, kind: str) -> str:
         attempt = "a" + uuid.uuid4().hex
-        df.write.mode("errorifexists").parquet(
-            f"{self.path}/{kind}/epoch={epoch_id}/attempt={attempt}")
+        path = f"{self.path}/{kind}/epoch={epoch_id}/attempt={attempt}"
+        df.write.mode("errorifexists").parquet(path)
         self._commit(df.sparkSession, epoch_id, attempt, kind)
+        return path
 
-    def write(self, df: DataFrame, epoch_id: int) -> None:
-        """Write one epoch's rows as a new attempt and commit it."""
-        self._write(df, epoch_id, "changes")
+    def write(self, df: DataFrame, epoch_id: int) -> str:
+        """Write one epoch's rows as a new attempt, commit it and return its folder."""
+        return self._write(df, epoch_id, "changes")
 
     def _commits(self, spark: SparkSession) -> DataFrame | None:
         try:
@@ -88,11 +89,12 @@ class UpsertLog(EpochLog):
         self.schema = schema
         self.compact_every = compact_every
 
-    def write(self, df: DataFrame, epoch_id: int) -> None:
-        super().write(df, epoch_id)
+    def write(self, df: DataFrame, epoch_id: int) -> str:
+        path = super().write(df, epoch_id)
         if self.compact_every and epoch_id > 0 and epoch_id % self.compact_every == 0:
             spark = df.sparkSession
             self._write(self.current(spark), epoch_id, "snapshots")
+        return path
 
     def current(self, spark: SparkSession) -> DataFrame:
         """The current table: the latest snapshot updated by the changes after it."""
@@ -131,9 +133,15 @@ class SnapshotLog(EpochLog):
         return chosen.where(F.col("kind") == "changes").agg(F.max("epoch")).first()[0]
 
     def current(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
+        return self.current_with_epoch(spark, schema)[0]
+
+    def current_with_epoch(self, spark: SparkSession,
+                           schema: T.StructType) -> tuple[DataFrame, int | None]:
+        """The latest snapshot and its epoch (an empty table and None for an empty log)."""
         chosen = self._commits(spark)
         if chosen is None:
-            return spark.createDataFrame([], schema)
+            return spark.createDataFrame([], schema), None
         last = chosen.where(F.col("kind") == "changes").agg(F.max("epoch")).first()[0]
         rows = self._read(spark, chosen.where(F.col("epoch") == last), "changes")
-        return rows.select(*[F.col(c).cast(schema[c].dataType) for c in schema.fieldNames()])
+        cols = [F.col(c).cast(schema[c].dataType) for c in schema.fieldNames()]
+        return rows.select(*cols), last

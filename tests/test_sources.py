@@ -78,3 +78,10 @@ def test_write_splits_sorted_tsv(spark):
     write_splits(df, out, "fold", ["user_id", "item_id", "line_no"], ["user_id", "item_id", "line_no"])
     back = spark.read.text(os.path.join(out, "fold=1", "split=test")).collect()
     assert [r.value for r in back] == ["1\t3\t3", "1\t20\t2", "3\t9\t1"]
+
+
+def test_latin1_catalog_short_first_line(spark):
+    d = tempfile.mkdtemp()
+    data = "7\n8|Élan (2001)|x|y\n".encode("latin-1")
+    rows = readers.scan_latin1_catalog(spark, _write(d, "u.item", data)).collect()
+    assert [(r.item_id, r.title) for r in rows] == [(7, None), (8, "Élan (2001)")]
