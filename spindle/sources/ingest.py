@@ -45,28 +45,43 @@ def read_committed(spark: SparkSession, target: str, part: str = "clean") -> Dat
     return spark.read.schema(SCHEMAS["chapter_views"]).parquet(*paths)
 
 
+def _pack_by_rows(sizes, rows_per_batch: int) -> list[list[str]]:
+    """Shards in name order, grouped into batches of about ``rows_per_batch`` rows."""
+    batches, current, rows = [], [], 0
+    for row in sorted(sizes, key=lambda r: r.shard):
+        if current and rows + row.n > rows_per_batch:
+            batches.append(current)
+            current, rows = [], 0
+        current.append(row.shard)
+        rows += row.n
+    if current:
+        batches.append(current)
+    return batches
+
+
 def ingest_view_shards(spark: SparkSession, base: str, target: str | None = None,
-                       shards_per_batch: int = 128, max_batches: int | None = None) -> DataFrame:
+                       rows_per_batch: int = 50_000_000,
+                       max_batches: int | None = None) -> DataFrame:
     """Load every view shard into a clean view table at ``target``; return its rows.
 
     A row is clean when user_id, chapter_id and viewed_at are all present;
     the rest go to the quarantine with their shard. Each batch is one scan
     that writes both parts. Repeated and late rows
-    are kept. Shards already in the ledger are skipped, so running again, or
-    after a stop (``max_batches`` stops early on purpose), loads exactly the
-    missing shards.
+    are kept. Shards are loaded in name order, packed into batches of about
+    ``rows_per_batch`` rows. Shards already in the ledger are skipped, so
+    running again, or after a stop (``max_batches`` stops early on purpose),
+    loads exactly the missing shards.
     """
     target = target or fresh_path(spark, "view_shards")
     views = read_table(spark, base, "chapter_views")
     done = loaded_shards(spark, target).select("shard")
-    pending = sorted(r.shard for r in views.select("shard").distinct()
-                     .join(done, "shard", "left_anti").collect())
+    sizes = (views.groupBy("shard").agg(F.count(F.lit(1)).alias("n"))
+             .join(done, "shard", "left_anti").collect())
     valid = (F.col("user_id").isNotNull() & F.col("chapter_id").isNotNull()
              & F.col("viewed_at").isNotNull())
-    for n, start in enumerate(range(0, len(pending), shards_per_batch)):
+    for n, shards in enumerate(_pack_by_rows(sizes, rows_per_batch)):
         if max_batches is not None and n >= max_batches:
             break
-        shards = pending[start:start + shards_per_batch]
         batch = uuid.uuid4().hex
         rows = views.where(F.col("shard").isin(shards)).withColumn(
             "part", F.when(valid, "clean").otherwise("quarantine"))

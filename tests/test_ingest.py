@@ -15,16 +15,17 @@ def _valid_views(spark, base):
 def test_ingest_resumes_without_loss_or_doubling(spark, data_dir):
     base = os.path.join(data_dir, "odd")
     target = os.path.join(tempfile.mkdtemp(), "views")
-    first = ingest.ingest_view_shards(spark, base, target, shards_per_batch=50, max_batches=2)
+    first = ingest.ingest_view_shards(spark, base, target, rows_per_batch=2000, max_batches=2)
     loaded = first.select("shard").distinct().count()
-    assert 0 < loaded <= 100
+    total_shards = read_table(spark, base, "chapter_views").select("shard").distinct().count()
+    assert 0 < loaded < total_shards
     # a batch that died before committing leaves rows no reader may see
     orphan = _valid_views(spark, base).limit(5)
     orphan.write.parquet(os.path.join(target, "batches", "batch=deadbeef", "part=clean"))
-    full = ingest.ingest_view_shards(spark, base, target, shards_per_batch=50)
+    full = ingest.ingest_view_shards(spark, base, target, rows_per_batch=2000)
     expected = sorted(_valid_views(spark, base).collect())
     assert sorted(full.collect()) == expected
-    again = ingest.ingest_view_shards(spark, base, target, shards_per_batch=50)
+    again = ingest.ingest_view_shards(spark, base, target, rows_per_batch=2000)
     assert sorted(again.collect()) == expected
     quarantined = ingest.read_committed(spark, target, "quarantine").count()
     total = read_table(spark, base, "chapter_views").count()
