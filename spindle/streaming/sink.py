@@ -135,6 +135,18 @@ class SnapshotLog(EpochLog):
     def current(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         return self.current_with_epoch(spark, schema)[0]
 
+    def current_before(self, spark: SparkSession, schema: T.StructType, epoch: int) -> DataFrame:
+        """The latest snapshot committed before ``epoch`` (empty when there is none)."""
+        chosen = self._commits(spark)
+        if chosen is None:
+            return spark.createDataFrame([], schema)
+        earlier = chosen.where((F.col("kind") == "changes") & (F.col("epoch") < epoch))
+        last = earlier.agg(F.max("epoch")).first()[0]
+        if last is None:
+            return spark.createDataFrame([], schema)
+        rows = self._read(spark, earlier.where(F.col("epoch") == last), "changes")
+        return rows.select(*[F.col(c).cast(schema[c].dataType) for c in schema.fieldNames()])
+
     def current_with_epoch(self, spark: SparkSession,
                            schema: T.StructType) -> tuple[DataFrame, int | None]:
         """The latest snapshot and its epoch (an empty table and None for an empty log)."""
