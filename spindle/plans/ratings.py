@@ -129,19 +129,20 @@ def fold_item_similarity(spark: SparkSession, base: str, k: int = FOLDS,
     return spark.read.parquet(target).select("fold", "item1", "item2", "score", "num_pairs")
 
 
-def _holdout_similarity(rows: DataFrame, target_pairs: int = sim.TARGET_PAIRS_PER_TASK) -> DataFrame:
+def _holdout_similarity(ratings: DataFrame,
+                        target_pairs: int = sim.TARGET_PAIRS_PER_TASK) -> DataFrame:
+    """Similarity on each holdout's training lines, from one pair join."""
     names = list(HOLDOUTS)
-    flags = rows.groupBy(*RATING_COLUMNS).agg(*[
-        F.max(F.when((F.col("set_name") == n) & (F.col("split") == "test"), 1).otherwise(0))
-        .alias(f"_t{i}") for i, n in enumerate(names)])
-    mask = sum((F.col(f"_t{i}") * (1 << i) for i in range(len(names))), F.lit(0))
-    return sim.grouped_similarity(flags, mask, names, "set_name", target_pairs=target_pairs)
+    test = splits.holdout_test_lines(ratings, "user_id", "line_no", HOLDOUTS, HOLDOUT_MAX_TEST)
+    lines = splits.holdout_mask(ratings, test, "line_no", names)
+    return sim.grouped_similarity(lines, F.col("held_out"), names, "set_name",
+                                  target_pairs=target_pairs)
 
 
 def holdout_item_similarity(spark: SparkSession, base: str, target: str | None = None,
                             target_pairs: int = sim.TARGET_PAIRS_PER_TASK) -> DataFrame:
     """Item similarity on the training set of each per-user holdout, one table per set."""
-    out = _holdout_similarity(holdout_rows(spark, base), target_pairs)
+    out = _holdout_similarity(_ratings(spark, base), target_pairs)
     target = target or fresh_path(spark, "holdout_item_similarity")
     write_parquet(out, target, partition_by=["set_name"])
     return spark.read.parquet(target).select("set_name", "item1", "item2", "score", "num_pairs")
@@ -170,7 +171,7 @@ def similarity_holdout_error(spark: SparkSession, base: str) -> DataFrame:
     predict its test ratings; see ``similarity.holdout_prediction_error``.
     """
     rows = holdout_rows(spark, base)
-    sims = checkpoint_table(_holdout_similarity(rows), "holdout_similarity")
+    sims = checkpoint_table(_holdout_similarity(_ratings(spark, base)), "holdout_similarity")
     return sim.holdout_prediction_error(rows, sims)
 
 
