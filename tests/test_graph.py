@@ -1,5 +1,6 @@
 from spindle.operators import graph
 
+# made-up adjacency lines for the test, with stray spaces on purpose
 LINES = ["1 2 3 ", "1 4", "2 1 3 4", "3 1 1", "4", "5 ", "6"]
 
 

@@ -19,7 +19,7 @@ def test_ingest_resumes_without_loss_or_doubling(spark, data_dir):
     loaded = first.select("shard").distinct().count()
     total_shards = read_table(spark, base, "chapter_views").select("shard").distinct().count()
     assert 0 < loaded < total_shards
-    # a batch that died before committing leaves rows no reader may see
+    # a made-up batch that died before committing: its rows must stay invisible
     orphan = _valid_views(spark, base).limit(5)
     orphan.write.parquet(os.path.join(target, "batches", "batch=deadbeef", "part=clean"))
     full = ingest.ingest_view_shards(spark, base, target, rows_per_batch=2000)

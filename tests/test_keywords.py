@@ -3,6 +3,7 @@ import os
 from spindle.operators import text
 from spindle.plans import keywords
 
+# made-up subtitle lines for the test, with tabs, punctuation and an accent
 LINES = ["The cat, the HAT!", "00:01:02 --> 00:01:05", "don't  re-run café", "cat\that", "",
          "cat \t dog"]
 

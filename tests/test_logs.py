@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from spindle.operators import logs
 
+# made-up log lines for the test; the last four are malformed on purpose
 LINES = ["WARN: Mon 1 Jan 10:15:00", "WARN: Tue 2 Jan", "ERROR: Tue 2 Jan", "warn: Wed 3 Jan",
          "WARN::x", "WARN:", "no colon", "", "ERROR::"]
 

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from spindle.operators import records as rec
 
+# made-up record lines for the test; several are malformed on purpose
 LINES = ["r1,a2020-01-01b2021-02-03,x,10,0.5,true", "r2,2020-01-01,x,100,0.25,TRUE",
          "r3,2020-01-01z,y,1,0.125,yes", "r4,,y,2147483647,0.25,false", "r5,a,b,x,1,0.5,true",
          "r6,s,l,1,0.5,", "r7,s,l,12a,0.5,true", "r8,s,l,2147483648,0.5,true", "r9,s,l", ""]

@@ -10,6 +10,7 @@ from spindle.sources.sinks import write_splits
 TITLES = T.StructType([T.StructField("course_id", T.IntegerType()), T.StructField("title", T.StringType())])
 
 
+# every file below is made up for the test, bad lines included on purpose
 def _write(folder, name, data: bytes):
     path = os.path.join(folder, name)
     with open(path, "wb") as f:

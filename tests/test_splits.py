@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from spindle.operators import splits
 from spindle.operators.common import add_positions
 
+# made-up owners of twelve ordered rows
 USERS = "A B A A B C A B C A B A".split()
 
 
