@@ -24,7 +24,7 @@ JOBS = {
                  "unnamed_nodes", "most_connected", "least_connected", "most_connected_clean",
                  "least_connected_clean"]),
         (logs, ["parse_log_lines", "log_level_summary", "collect_dates_by_level",
-                "partition_profile"]),
+                "date_runs_by_level", "partition_profile"]),
         (records, ["parse_record_lines", "record_fragments", "fragment_totals",
                    "letter_totals_report", "pair_with_measure", "record_double_total",
                    "count_by_flag", "serialize_records", "fingerprint_records"]),

@@ -47,6 +47,15 @@ def with_level_total(counts: DataFrame) -> DataFrame:
     return counts.withColumn("n_levels", n_levels.cast("long"))
 
 
+def date_runs(parsed: DataFrame) -> DataFrame:
+    """(level, date_text, n): how many lines of each level carry each date text.
+
+    The same content as the per-level date lists, with rows bounded by the
+    distinct date texts of a level instead of its line count.
+    """
+    return parsed.groupBy("level", "date_text").agg(F.count(F.lit(1)).alias("n"))
+
+
 def dates_by_level(parsed: DataFrame) -> DataFrame:
     """(level, date_texts): every date text of a level, sorted, duplicates kept.
 
@@ -55,8 +64,7 @@ def dates_by_level(parsed: DataFrame) -> DataFrame:
     sorted runs in the final projection. The list is as long as the level's
     line count, so a dominant level still yields one very large row.
     """
-    runs = parsed.groupBy("level", "date_text").agg(F.count(F.lit(1)).alias("n"))
-    grouped = runs.groupBy("level").agg(
+    grouped = date_runs(parsed).groupBy("level").agg(
         F.sort_array(F.collect_list(F.struct("date_text", "n"))).alias("_runs"))
     return grouped.select(
         "level",

@@ -36,6 +36,12 @@ def collect_dates_by_level(spark: SparkSession, base: str) -> DataFrame:
     return logs.dates_by_level(parsed)
 
 
+def date_runs_by_level(spark: SparkSession, base: str) -> DataFrame:
+    """Lines per level and date text: the per-level date lists as bounded rows."""
+    parsed, _ = _split(spark, base)
+    return logs.date_runs(parsed)
+
+
 def partition_profile(spark: SparkSession, base: str) -> DataFrame:
     """Rows per physical partition after the scan, a projection and a shuffle on level."""
     return logs.partition_profile(read_table(spark, base, "log_lines"))
