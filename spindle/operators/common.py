@@ -58,9 +58,13 @@ def add_positions(df: DataFrame, order_col: str, name: str = "pos",
     if slices > 1:
         probs = [i / slices for i in range(1, slices)]
         bounds = sorted(set(keyed.approxQuantile(key, probs, 1.0 / (4 * slices))))
-    splits = [float("-inf"), *bounds, float("inf")]
-    sliced = Bucketizer(splits=splits, inputCol=key, outputCol="_slice",
-                        handleInvalid="keep").transform(keyed).drop(key)
+    if bounds:
+        splits = [float("-inf"), *bounds, float("inf")]
+        sliced = Bucketizer(splits=splits, inputCol=key, outputCol="_slice",
+                            handleInvalid="keep").transform(keyed).drop(key)
+    else:
+        # no boundaries (one slice, or no rows to sample): everything is slice 0
+        sliced = keyed.withColumn("_slice", F.lit(0.0)).drop(key)
     counts = sliced.groupBy("_slice").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(

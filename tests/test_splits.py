@@ -58,3 +58,12 @@ def test_kfold_rows_one_test_set_per_row(spark):
     assert rows.count() == 3 * len(USERS)
     tests = rows.where(F.col("split") == "test").groupBy("pos_key").count().collect()
     assert sorted(r["count"] for r in tests) == [1] * len(USERS)
+
+
+def test_positions_on_empty_input_and_one_slice(spark):
+    empty = spark.createDataFrame([], "key bigint")
+    assert add_positions(empty, "key").collect() == []
+    few = spark.createDataFrame([(k,) for k in (30, 10, 20)], "key bigint")
+    assert sorted((r.key, r.pos) for r in add_positions(few, "key", slices=1).collect()) == [
+        (10, 1), (20, 2), (30, 3)]
+    assert splits.kfold_assign(empty, "key", 5).collect() == []
