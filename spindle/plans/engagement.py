@@ -31,7 +31,7 @@ def course_ranking(spark: SparkSession, base: str, target: str | None = None) ->
     ranked = eng.rank_courses(eng.course_scores(progress), read_table(spark, base, "course_titles"))
     target = target or fresh_path(spark, "course_ranking")
     write_parquet(ranked.coalesce(1), target)
-    return spark.read.parquet(target).orderBy(F.desc("score"), F.asc("course_id"))
+    return spark.read.schema(ranked.schema).parquet(target).orderBy(F.desc("score"), F.asc("course_id"))
 
 
 def course_tier_breakdown(spark: SparkSession, base: str) -> DataFrame:

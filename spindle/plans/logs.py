@@ -19,8 +19,9 @@ def parse_log_lines(spark: SparkSession, base: str, target: str | None = None) -
     target = target or fresh_path(spark, "log_lines")
     parsed, malformed = _split(spark, base)
     write_parquet(malformed, f"{target}/quarantine")
-    write_parquet(parsed.select("line_id", "level", "date_text"), f"{target}/parsed")
-    return spark.read.parquet(f"{target}/parsed")
+    out = parsed.select("line_id", "level", "date_text")
+    write_parquet(out, f"{target}/parsed")
+    return spark.read.schema(out.schema).parquet(f"{target}/parsed")
 
 
 def log_level_summary(spark: SparkSession, base: str) -> DataFrame:

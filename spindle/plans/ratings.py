@@ -38,8 +38,9 @@ def item_similarity(spark: SparkSession, base: str, target: str | None = None,
                     target_pairs: int = sim.TARGET_PAIRS_PER_TASK) -> DataFrame:
     """Cosine similarity of every co-rated film pair, written for repeated lookups."""
     target = target or fresh_path(spark, "item_similarity")
-    write_parquet(sim.item_similarity(_ratings(spark, base), target_pairs=target_pairs), target)
-    return spark.read.parquet(target)
+    pairs = sim.item_similarity(_ratings(spark, base), target_pairs=target_pairs)
+    write_parquet(pairs, target)
+    return spark.read.schema(pairs.schema).parquet(target)
 
 
 def similar_items(spark: SparkSession, base: str, item_id: int = QUERY_ITEM,
@@ -126,7 +127,8 @@ def fold_item_similarity(spark: SparkSession, base: str, k: int = FOLDS,
     out = out.select(F.col("fold").cast("int"), "item1", "item2", "score", "num_pairs")
     target = target or fresh_path(spark, "fold_item_similarity")
     write_parquet(out, target, partition_by=["fold"])
-    return spark.read.parquet(target).select("fold", "item1", "item2", "score", "num_pairs")
+    # the schema is given, so an empty result (no partition folders) reads back too
+    return spark.read.schema(out.schema).parquet(target).select(*out.columns)
 
 
 def _holdout_similarity(ratings: DataFrame,
@@ -145,7 +147,7 @@ def holdout_item_similarity(spark: SparkSession, base: str, target: str | None =
     out = _holdout_similarity(_ratings(spark, base), target_pairs)
     target = target or fresh_path(spark, "holdout_item_similarity")
     write_parquet(out, target, partition_by=["set_name"])
-    return spark.read.parquet(target).select("set_name", "item1", "item2", "score", "num_pairs")
+    return spark.read.schema(out.schema).parquet(target).select(*out.columns)
 
 
 def ingest_ratings(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:

@@ -22,7 +22,7 @@ def parse_record_lines(spark: SparkSession, base: str, target: str | None = None
     parsed, malformed = rec.split_record_lines(read_table(spark, base, "record_lines"))
     write_parquet(malformed, f"{target}/quarantine")
     write_parquet(parsed, f"{target}/parsed")
-    return spark.read.parquet(f"{target}/parsed")
+    return spark.read.schema(parsed.schema).parquet(f"{target}/parsed")
 
 
 def record_fragments(spark: SparkSession, base: str) -> DataFrame:

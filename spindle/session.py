@@ -60,7 +60,7 @@ def checkpoint_table(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = write_parquet(df, fresh_path(spark, name))
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def build_session(master: str | None = None, app_name: str = "spindle",

@@ -113,7 +113,7 @@ def ingest_ratings(spark: SparkSession, base: str, target: str | None = None) ->
     ok = rating_is_valid()
     write_parquet(ratings.where(~F.coalesce(ok, F.lit(False))), f"{target}/quarantine")
     write_parquet(ratings.where(ok), f"{target}/clean")
-    return spark.read.parquet(f"{target}/clean")
+    return spark.read.schema(ratings.schema).parquet(f"{target}/clean")
 
 
 def latest_ratings(ratings: DataFrame) -> DataFrame:
