@@ -15,6 +15,10 @@ CLEAN_TEXT_PATTERN = "[^A-Za-z \\t\\n\\x0B\\f\\r]"
 VISIBLE_CHAR = "[^\\x00-\\x20]"
 
 
+# Characters with a meaning in a regex; a separator made of one other character is literal.
+REGEX_SPECIAL = ".$|()[]{}^?*+\\"
+
+
 def normalize_text(col: Column, pattern: str = CLEAN_TEXT_PATTERN) -> Column:
     """Delete characters matching ``pattern`` and lower-case ASCII letters."""
     return F.lower(F.regexp_replace(col, pattern, ""))
@@ -34,7 +38,11 @@ def split_dropping_trailing(col: Column, delimiter: str) -> Column:
     fields are kept. Spark's own ``split`` keeps trailing empties, so trailing
     runs of the delimiter are stripped first.
     """
-    stripped = F.regexp_replace(col, f"(?:{delimiter})+$", "")
+    if len(delimiter) == 1 and delimiter not in REGEX_SPECIAL:
+        # a plain one-character separator: trimming is much cheaper than a regex
+        stripped = F.rtrim(col, F.lit(delimiter))
+    else:
+        stripped = F.regexp_replace(col, f"(?:{delimiter})+$", "")
     return (
         F.when(col == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))
