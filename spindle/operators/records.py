@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spindle.functions.records import (
     RECORD_COLUMNS,
+    RECORD_SEPARATOR,
     date_fragments,
     record_columns,
     record_fingerprint,
@@ -16,15 +17,17 @@ from spindle.functions.records import (
 )
 
 
-def split_record_lines(lines: DataFrame, column: str = "value") -> tuple[DataFrame, DataFrame]:
+def split_record_lines(lines: DataFrame, column: str = "value",
+                       separator: str = RECORD_SEPARATOR) -> tuple[DataFrame, DataFrame]:
     """(records, malformed) from record lines.
 
     A line is well-formed with at least six fields (trailing empty fields
     dropped), a non-empty field 3, a 32-bit integer field 4 and a number
-    field 5; later fields are ignored. Other input columns are carried.
+    field 5; later fields are ignored. ``separator`` is a regex. Other input
+    columns are carried.
     """
     keep = [c for c in lines.columns if c != column]
-    parts = lines.withColumn("_parts", record_parts(F.col(column)))
+    parts = lines.withColumn("_parts", record_parts(F.col(column), separator))
     ok = record_is_well_formed(F.col("_parts"))
     records = parts.where(ok).select(*keep, *record_columns(F.col("_parts")))
     malformed = parts.where(~ok).drop("_parts")

@@ -64,3 +64,11 @@ def test_report_line_format(spark):
         df.select(F.lit(1).alias("line_id"), F.lit("i").alias("id"), F.lit("s").alias("str_value"),
                   "letter", F.lit(1).alias("int_value"), F.col("double_sum").alias("double_value"),
                   F.lit(True).alias("bool_value"))).collect()[0].record.letter == "a"
+
+
+def test_other_separator(spark):
+    # made-up semicolon-separated records
+    records, bad = rec.split_record_lines(_lines(spark, ["a;s;x;1;0.5;true", "b;s;y;z;0.5;true"]),
+                                          separator=";")
+    assert [(r.id, r.int_value) for r in records.collect()] == [("a", 1)]
+    assert bad.count() == 1
