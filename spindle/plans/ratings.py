@@ -92,10 +92,19 @@ def kfold_splits(spark: SparkSession, base: str, k: int = FOLDS,
     return out
 
 
-def holdout_rows(spark: SparkSession, base: str) -> DataFrame:
+def holdout_test(spark: SparkSession, base: str) -> DataFrame:
+    """(set_name, line_no) of every holdout test line, written once (at most
+    ``HOLDOUT_MAX_TEST`` rows per set)."""
+    test = splits.holdout_test_lines(_ratings(spark, base), "user_id", "line_no", HOLDOUTS,
+                                     HOLDOUT_MAX_TEST)
+    return checkpoint_table(test, "holdout_test")
+
+
+def holdout_rows(spark: SparkSession, base: str, test: DataFrame | None = None) -> DataFrame:
     """(set_name, split, ratings...) for both per-user holdouts, written once."""
+    test = test if test is not None else holdout_test(spark, base)
     out = splits.holdout_assign(_ratings(spark, base), "user_id", "line_no", HOLDOUTS,
-                                max_test=HOLDOUT_MAX_TEST)
+                                max_test=HOLDOUT_MAX_TEST, test=test)
     return checkpoint_table(out, "holdout_rows")
 
 
@@ -131,11 +140,10 @@ def fold_item_similarity(spark: SparkSession, base: str, k: int = FOLDS,
     return spark.read.schema(out.schema).parquet(target).select(*out.columns)
 
 
-def _holdout_similarity(ratings: DataFrame,
+def _holdout_similarity(ratings: DataFrame, test: DataFrame,
                         target_pairs: int = sim.TARGET_PAIRS_PER_TASK) -> DataFrame:
     """Similarity on each holdout's training lines, from one pair join."""
     names = list(HOLDOUTS)
-    test = splits.holdout_test_lines(ratings, "user_id", "line_no", HOLDOUTS, HOLDOUT_MAX_TEST)
     lines = splits.holdout_mask(ratings, test, "line_no", names)
     return sim.grouped_similarity(lines, F.col("held_out"), names, "set_name",
                                   target_pairs=target_pairs)
@@ -144,7 +152,7 @@ def _holdout_similarity(ratings: DataFrame,
 def holdout_item_similarity(spark: SparkSession, base: str, target: str | None = None,
                             target_pairs: int = sim.TARGET_PAIRS_PER_TASK) -> DataFrame:
     """Item similarity on the training set of each per-user holdout, one table per set."""
-    out = _holdout_similarity(_ratings(spark, base), target_pairs)
+    out = _holdout_similarity(_ratings(spark, base), holdout_test(spark, base), target_pairs)
     target = target or fresh_path(spark, "holdout_item_similarity")
     write_parquet(out, target, partition_by=["set_name"])
     return spark.read.schema(out.schema).parquet(target).select(*out.columns)
@@ -172,8 +180,9 @@ def similarity_holdout_error(spark: SparkSession, base: str) -> DataFrame:
     Similarity is learned on each holdout's training lines and used to
     predict its test ratings; see ``similarity.holdout_prediction_error``.
     """
-    rows = holdout_rows(spark, base)
-    sims = checkpoint_table(_holdout_similarity(_ratings(spark, base)), "holdout_similarity")
+    test = holdout_test(spark, base)
+    rows = holdout_rows(spark, base, test)
+    sims = checkpoint_table(_holdout_similarity(_ratings(spark, base), test), "holdout_similarity")
     return sim.holdout_prediction_error(rows, sims)
 
 
