@@ -122,6 +122,49 @@ class UpsertLog(EpochLog):
                              *[F.col(f"_v.{c}").cast(schema[c].dataType).alias(c) for c in values])
 
 
+class SumLog(EpochLog):
+    """A keyed table of running sums: each epoch adds its rows' values per key.
+
+    Compacted like ``UpsertLog``: every ``compact_every`` epochs the totals
+    are written as a snapshot and later reads add only the epochs after it.
+    """
+
+    def __init__(self, path: str, keys: Sequence[str], schema: T.StructType,
+                 compact_every: int = 20):
+        super().__init__(path)
+        self.keys = list(keys)
+        self.schema = schema
+        self.compact_every = compact_every
+
+    def write(self, df: DataFrame, epoch_id: int) -> str:
+        path = super().write(df, epoch_id)
+        if self.compact_every and epoch_id > 0 and epoch_id % self.compact_every == 0:
+            self._write(self.current(df.sparkSession), epoch_id, "snapshots")
+        return path
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        """Totals per key over every committed epoch."""
+        schema = self.schema
+        chosen = self._commits(spark)
+        if chosen is None:
+            return spark.createDataFrame([], schema)
+        snaps = chosen.where(F.col("kind") == "snapshots").agg(F.max("epoch")).first()[0]
+        parts = []
+        if snaps is not None:
+            parts.append(self._read(spark, chosen.where(F.col("epoch") == snaps), "snapshots"))
+        changes = self._read(spark, chosen, "changes", after_epoch=snaps)
+        if changes is not None:
+            parts.append(changes)
+        if not parts:
+            return spark.createDataFrame([], schema)
+        rows = parts[0].drop("epoch")
+        for more in parts[1:]:
+            rows = rows.unionByName(more.drop("epoch"))
+        values = [c for c in schema.fieldNames() if c not in self.keys]
+        totals = rows.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in values])
+        return totals.select(*[F.col(c).cast(schema[c].dataType) for c in schema.fieldNames()])
+
+
 class SnapshotLog(EpochLog):
     """A table rewritten whole each epoch; the current table is the latest snapshot."""
 
