@@ -23,7 +23,8 @@ def split_log_lines(lines: DataFrame, column: str = "value") -> tuple[DataFrame,
     cut after the hour. Every other input column is carried through.
     """
     parts = _with_parts(lines, column)
-    ok = F.size("_parts") >= 2
+    # a null line has no fields: it is malformed, not lost
+    ok = F.coalesce(F.size("_parts") >= 2, F.lit(False))
     keep = [c for c in lines.columns if c != column]
     parsed = parts.where(ok).select(*keep, F.get("_parts", 0).alias("level"),
                                     F.get("_parts", 1).alias("date_text"))

@@ -41,3 +41,10 @@ def test_partition_profile_totals(spark, parts):
         totals[r.stage] = totals.get(r.stage, 0) + r.n_rows
     assert totals == {"scan": 90, "project": 50, "shuffle": 50}
     assert all(r.partition_id < 4 for r in prof if r.stage == "shuffle")
+
+
+def test_null_line_is_set_aside(spark):
+    lines = spark.createDataFrame([(1, None), (2, "INFO: x")], "line_id bigint, value string")
+    parsed, malformed = logs.split_log_lines(lines)
+    assert [r.line_id for r in parsed.collect()] == [2]
+    assert [r.line_id for r in malformed.collect()] == [1]
