@@ -22,3 +22,23 @@ def test_written_reports(spark, data_dir):
     lines = records.serialize_records(spark, base, target=os.path.join(out, "records"))
     written = sorted(r.value for r in spark.read.text(os.path.join(out, "records")).collect())
     assert written == sorted(r.line for r in lines.collect())
+
+
+def test_written_split_sets_are_complete_and_sorted(spark, data_dir):
+    from spindle.plans import ratings
+
+    base = os.path.join(data_dir, "odd")
+    out = os.path.join(tempfile.mkdtemp(), "folds")
+    rows = ratings.kfold_splits(spark, base, target=out)
+    for fold in (1, 3):
+        for split in ("train", "test"):
+            folder = os.path.join(out, f"fold={fold}", f"split={split}")
+            files = sorted(f for f in os.listdir(folder) if f.startswith("part-"))
+            lines = []
+            for name in files:
+                with open(os.path.join(folder, name)) as fh:
+                    lines += [line.rstrip("\n").split("\t") for line in fh]
+            expected = rows.where(f"fold = {fold} AND split = '{split}'").count()
+            assert len(lines) == expected
+            keys = [(int(u) if u else -1, int(i) if i else -1) for u, i, *_ in lines]
+            assert keys == sorted(keys)
