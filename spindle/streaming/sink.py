@@ -168,13 +168,6 @@ class SumLog(EpochLog):
 class SnapshotLog(EpochLog):
     """A table rewritten whole each epoch; the current table is the latest snapshot."""
 
-    def last_epoch(self, spark: SparkSession) -> int | None:
-        """The newest committed epoch, or None for an empty log."""
-        chosen = self._commits(spark)
-        if chosen is None:
-            return None
-        return chosen.where(F.col("kind") == "changes").agg(F.max("epoch")).first()[0]
-
     def current(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         return self.current_with_epoch(spark, schema)[0]
 
