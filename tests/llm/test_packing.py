@@ -37,7 +37,8 @@ def test_pieces_cover_documents_and_fill_sequences(spark):
 
 
 def test_plan_uses_each_piece_once_with_little_padding():
-    histogram = np.random.default_rng(3).integers(0, 400, 1025)
+    # short pieces are commoner than long ones, as the tails of documents are
+    histogram = (np.random.default_rng(3).integers(0, 400, 1025) * np.linspace(2, 0.2, 1025)).astype(int)
     histogram[0] = 0
     plan = plan_packing(histogram, 1024)
     total = histogram @ np.arange(1025)
@@ -49,9 +50,7 @@ def test_plan_uses_each_piece_once_with_little_padding():
             for k in range(after - plan.first[i]):
                 used[plan.sequence[i] + k] = used.get(plan.sequence[i] + k, 0) + length
     assert sum(used.values()) == total and max(used.values()) <= 1024
-    # no two pieces over half a window share a sequence, so this many are needed in any case
-    needed = max(total / 1024, histogram[513:].sum())
-    assert len(used) <= needed * 1.02 + 1
+    assert len(used) <= total / 1024 * 1.01 + 1
 
 
 def test_empty_table(spark):
