@@ -19,6 +19,8 @@ SLICE_BYTES = 1 << 21
 _U = np.uint64
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+_MARKS = _SPACE.copy()
+_MARKS[[*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]] = True
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -96,11 +98,14 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
-def find_words(texts: pa.Array, fold_case: bool) -> Words:
-    """Split and hash every text; ``fold_case`` makes A-Z equal to a-z."""
+def find_words(texts: pa.Array, fold_case: bool, split_marks: bool = False) -> Words:
+    """Split and hash every text.
+
+    ``fold_case`` makes A-Z equal to a-z; ``split_marks`` also splits at ASCII punctuation.
+    """
     raw, bounds = text_bytes(texts)
     inside = np.zeros(len(raw) + 2, bool)
-    inside[1:-1] = ~_SPACE[raw]
+    inside[1:-1] = ~(_MARKS if split_marks else _SPACE)[raw]
     starts = inside[1:] & ~inside[:-1]
     ends = inside[:-1] & ~inside[1:]
     # a text's end closes its last word, even where the next text starts with one
