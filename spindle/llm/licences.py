@@ -2,9 +2,9 @@
 
 Every line, and every paragraph where blank lines separate them, is normalised
 to lower-case words and compared with the notices by the Dice coefficient of
-distinct word bigrams. Two sets can only reach a threshold if their sizes are
-close, so each notice is listed under all sizes it could match and a block only
-meets the notices of its own size.
+word bigrams. Two texts can only reach a threshold if their sizes are close, so
+each notice is listed under all sizes it could match and a block only meets the
+notices of its own size.
 """
 
 from __future__ import annotations
@@ -38,7 +38,10 @@ NOTICES = {
 
 
 def notice_table(spark: SparkSession, notices: Mapping[str, list[str]], threshold: float) -> DataFrame:
-    """``size, licence, notice``: each notice's bigrams under every set size that can reach the threshold."""
+    """``size, licence, notice``: each notice's bigrams under every bigram count that can reach the threshold.
+
+    A bigram that a notice repeats counts once.
+    """
     rows = []
     for licence, texts in notices.items():
         for text in texts:
@@ -59,20 +62,16 @@ def scan_licences(docs: DataFrame, notices: Mapping[str, list[str]] = NOTICES,
     ``notices`` is a short list that goes to every task.
     """
     table = notice_table(docs.sparkSession, notices, threshold)
-    longest = max((len(t.split()) * 4 for texts in notices.values() for t in texts), default=0)
     blocks = F.when(F.col("text").rlike(r"\n\s*\n"),
                     F.array_union(F.split("text", "\n"), F.split("text", r"\n\s*\n"))).otherwise(F.split("text", "\n"))
     words = F.split(F.trim(F.regexp_replace(F.lower("block"), r"[^\p{L}\p{N}]+", " ")), " ")
-    pairs = F.array_distinct(F.zip_with(
-        F.expr("slice(words, 1, size(words) - 1)"), F.expr("slice(words, 2, size(words) - 1)"),
-        lambda a, b: F.concat_ws(" ", a, b)))
-    candidates = (id_and_text(docs).select("doc_id", "text_key", F.explode(blocks).alias("block"))
-                  .withColumn("words", words).where(F.size("words").between(2, longest))
-                  .withColumn("pairs", pairs))
-    shared = F.size(F.array_intersect("pairs", "notice"))
-    scored = (candidates.join(F.broadcast(table), F.size("pairs") == F.col("size"))
-              .withColumn("similarity", 2.0 * shared / (F.size("pairs") + F.size("notice")))
-              .where(F.col("similarity") >= threshold))
+    near = (id_and_text(docs).select("doc_id", F.explode(blocks).alias("block")).withColumn("words", words)
+            .join(F.broadcast(table), F.size("words") - 1 == F.col("size")))
+    pairs = F.zip_with(F.expr("slice(words, 1, size)"), F.expr("slice(words, 2, size)"),
+                       lambda a, b: F.concat(a, F.lit(" "), b))
+    shared = F.size(F.array_intersect(pairs, "notice"))
+    scored = near.withColumn("similarity", 2.0 * shared / (F.col("size") + F.size("notice"))).where(
+        F.col("similarity") >= threshold)
     return scored.groupBy("doc_id", "licence").agg(
         F.max("similarity").alias("similarity"), F.count_distinct("block").alias("n_notices"),
         F.min_by("block", F.struct(-F.col("similarity"), F.col("block"))).alias("notice"))

@@ -17,12 +17,13 @@ from spindle.session import checkpoint_table
 
 EXAMPLE_OWNERS = 3
 MASK = "[secret]"
-# kind: (pattern, capture group of the value, least length of the value, repeats of the last class that takes)
+# kind: (pattern, capture group of the value, least length of the value, repeats of the last class that takes,
+# a character class or string that every such match needs and most texts lack)
 PATTERNS = {
-    "assign": (r"(?i:(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]%s))", 2, 12, 12),
-    "access": (r"AKIA[A-Z0-9]%s", 0, 18, 14),
-    "hex": (r"[0-9a-f]%s", 0, 16, 16),
-    "opaque": (r"[A-Za-z0-9+/_-]%s", 0, 24, 24),
+    "assign": (r"(?i:(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]%s))", 2, 12, 12, "[:=]"),
+    "access": (r"AKIA[A-Z0-9]%s", 0, 18, 14, "AKIA"),
+    "hex": (r"[0-9a-f]%s", 0, 16, 16, ""),
+    "opaque": (r"[A-Za-z0-9+/_-]%s", 0, 24, 24, "[0-9]"),
 }
 # an opaque token mixes digits, upper-case and lower-case letters
 OPAQUE = r"^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])"
@@ -35,8 +36,10 @@ def find_pattern(text: Column, number: int, kind: str) -> Column:
     Each hit is taken together with the text since the previous one, so that
     the lengths of these pieces add up to positions in code points.
     """
-    pattern, group, least, repeats = PATTERNS[kind]
-    likely = text.rlike(pattern % f"{{{repeats}}}")  # most texts have no match of that length
+    pattern, group, least, repeats, needed = PATTERNS[kind]
+    likely = text.rlike(pattern % f"{{{repeats}}}")
+    if needed:
+        likely = text.rlike(needed) & likely
     piece = F.lit(rf"\G((?s:.*?))({pattern % '+'})")
     pieces = F.arrays_zip(F.regexp_extract_all(text, piece, F.lit(0)).alias("piece"),
                           F.regexp_extract_all(text, piece, F.lit(2)).alias("hit"),
