@@ -29,7 +29,7 @@ JOBS = {
                    "letter_totals_report", "pair_with_measure", "record_double_total",
                    "count_by_flag", "serialize_records", "fingerprint_records"]),
         (ratings, ["co_rating_pair_load", "item_similarity", "similar_items", "all_item_neighbors",
-                   "lookup_item_title", "capped_item_similarity", "kfold_splits", "holdout_splits",
+                   "lookup_item_title", "kfold_splits", "holdout_splits",
                    "fold_item_similarity", "holdout_item_similarity", "similarity_holdout_error",
                    "ingest_ratings", "merge_latest_ratings", "item_rating_stats"]),
         (streams, ["course_ranking_stream", "distinct_views_stream", "log_level_counts_stream",

@@ -71,6 +71,19 @@ def as_text(col: Column) -> Column:
     return F.coalesce(col.cast("string"), F.lit("null"))
 
 
+def double_text(col: Column) -> Column:
+    """A double with the fewest digits that read back to it; null stays null.
+
+    From 1e7 upwards the JVM's own text can have more digits than needed, so
+    the shortest of all digit counts that reads back is taken there.
+    """
+    tries = F.array(*[F.format_string(f"%.{digits}e", col) for digits in range(17)])
+    short = F.filter(tries, lambda text: text.cast("double") == col)[0]
+    whole = F.regexp_replace(short, r"^(-?\d)e", "$1.0e")
+    return F.when(F.abs(col).between(1e7, 1.7976931348623157e308), F.regexp_replace(whole, r"e\+0*", "E")).otherwise(
+        col.cast("string"))
+
+
 def record_line(cols: list[Column], separator: str = ",") -> Column:
     """Join record fields into one unescaped line, nulls printed as ``null``."""
     return F.concat_ws(separator, *[as_text(c) for c in cols])
@@ -84,5 +97,5 @@ def record_fingerprint(str_value: Column, letter: Column, int_value: Column,
     with ``null,``.
     """
     line = record_line([F.lit(None).cast("string"), str_value, letter, int_value,
-                        double_value, bool_value])
+                        double_text(double_value), bool_value])
     return F.sha1(F.encode(line, "UTF-8"))

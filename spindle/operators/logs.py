@@ -14,6 +14,18 @@ def _with_parts(lines: DataFrame, column: str = "value") -> DataFrame:
     return lines.withColumn("_parts", split_dropping_trailing(F.col(column), LOG_SEPARATOR))
 
 
+def mark_log_lines(lines: DataFrame, column: str = "value") -> DataFrame:
+    """All lines with ``part``: parsed ones have ``level`` and ``date_text``, others keep their text.
+
+    One pass serves both a parsed table and a quarantine; see ``split_log_lines``.
+    """
+    ok = F.coalesce(F.size("_parts") >= 2, F.lit(False))
+    keep = [c for c in lines.columns if c != column]
+    return _with_parts(lines, column).select(
+        *keep, F.when(ok, F.get("_parts", 0)).alias("level"), F.when(ok, F.get("_parts", 1)).alias("date_text"),
+        F.when(~ok, F.col(column)).alias(column), F.when(ok, "parsed").otherwise("quarantine").alias("part"))
+
+
 def split_log_lines(lines: DataFrame, column: str = "value") -> tuple[DataFrame, DataFrame]:
     """(parsed, malformed) log lines.
 
@@ -91,6 +103,10 @@ def partition_profile(lines: DataFrame, key_partitions: int | None = None,
                 .groupBy("partition_id").agg(F.count(F.lit(1)).alias("n_rows"))
                 .select(F.lit(stage).alias("stage"), "partition_id", "n_rows"))
 
+    # the partition a row would go to, counted without moving the rows
+    shuffled = (parsed.groupBy(F.pmod(F.hash("level"), F.lit(n)).alias("partition_id"))
+                .agg(F.count(F.lit(1)).alias("n_rows"))
+                .select(F.lit("shuffle").alias("stage"), "partition_id", "n_rows"))
     return (profile(lines, "scan")
             .unionByName(profile(parsed.select("level", "date_text"), "project"))
-            .unionByName(profile(parsed.select("level").repartition(n, "level"), "shuffle")))
+            .unionByName(shuffled))

@@ -9,6 +9,7 @@ from spindle.functions.records import (
     RECORD_COLUMNS,
     RECORD_SEPARATOR,
     date_fragments,
+    double_text,
     record_columns,
     record_fingerprint,
     record_is_well_formed,
@@ -34,6 +35,20 @@ def split_record_lines(lines: DataFrame, column: str = "value",
     return records, malformed
 
 
+def mark_record_lines(lines: DataFrame, column: str = "value",
+                      separator: str = RECORD_SEPARATOR) -> DataFrame:
+    """All lines with ``part``: parsed ones have the record's fields, others keep their text.
+
+    One pass serves both a table of records and a quarantine; see ``split_record_lines``.
+    """
+    keep = [c for c in lines.columns if c != column]
+    parts = lines.withColumn("_parts", record_parts(F.col(column), separator))
+    ok = F.coalesce(record_is_well_formed(F.col("_parts")), F.lit(False))
+    fields = [F.when(ok, c).alias(name) for c, name in zip(record_columns(F.col("_parts")), RECORD_COLUMNS)]
+    return parts.select(*keep, *fields, F.when(~ok, F.col(column)).alias(column),
+                        F.when(ok, "parsed").otherwise("quarantine").alias("part"))
+
+
 def fragments(records: DataFrame) -> DataFrame:
     """One row per piece of ``str_value`` between embedded dates, numbered from 1.
 
@@ -74,7 +89,8 @@ def pair_with_measure(records: DataFrame, key: str = "line_id") -> DataFrame:
 
 def serialize(records: DataFrame, key: str = "line_id") -> DataFrame:
     """(key, line): fields joined by commas, unescaped, nulls as ``null``."""
-    return records.select(key, record_line([F.col(c) for c in RECORD_COLUMNS]).alias("line"))
+    return records.select(key, record_line([double_text(F.col(c)) if c == "double_value" else F.col(c)
+                                             for c in RECORD_COLUMNS]).alias("line"))
 
 
 def fingerprint(records: DataFrame, key: str = "line_id") -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spindle.operators import logs
-from spindle.session import checkpoint_table, fresh_path, write_parquet
+from spindle.session import checkpoint_table, fresh_path, read_part, write_parquet
 from spindle.sources.tables import read_table
 
 
@@ -14,20 +14,17 @@ def _split(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
 
 
 def parse_log_lines(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
-    """Parse log lines into (line_id, level, date_text); malformed lines go to
-    ``target/quarantine`` and the parsed table to ``target/parsed``."""
+    """Parse log lines into (line_id, level, date_text); the table at
+    ``target`` has the parts ``parsed`` and, for malformed lines, ``quarantine``."""
     target = target or fresh_path(spark, "log_lines")
-    parsed, malformed = _split(spark, base)
-    write_parquet(malformed, f"{target}/quarantine")
-    out = parsed.select("line_id", "level", "date_text")
-    write_parquet(out, f"{target}/parsed")
-    return spark.read.schema(out.schema).parquet(f"{target}/parsed")
+    marked = logs.mark_log_lines(read_table(spark, base, "log_lines"))
+    write_parquet(marked, target, partition_by=["part"])
+    return read_part(spark, target, marked.select("line_id", "level", "date_text").schema, "parsed")
 
 
-def log_level_summary(spark: SparkSession, base: str) -> DataFrame:
-    """Lines per level and the number of levels; malformed lines are set aside, not fatal."""
-    parsed, _ = _split(spark, base)
-    counts = checkpoint_table(logs.level_counts(parsed), "level_counts")
+def log_level_summary(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Lines per level and the number of levels; malformed lines are set aside as in ``parse_log_lines``."""
+    counts = checkpoint_table(logs.level_counts(parse_log_lines(spark, base, target)), "level_counts")
     return logs.with_level_total(counts)
 
 

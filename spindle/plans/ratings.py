@@ -21,8 +21,6 @@ FOLDS = 5
 HOLDOUTS = {"a": (1, 10), "b": (11, 20)}
 # Most lines one holdout test set may take.
 HOLDOUT_MAX_TEST = 100_000
-# Lines kept per user by the capped similarity.
-CAPPED_LINES = 200
 
 
 def _ratings(spark: SparkSession, base: str) -> DataFrame:
@@ -44,9 +42,12 @@ def item_similarity(spark: SparkSession, base: str, target: str | None = None,
 
 
 def similar_items(spark: SparkSession, base: str, item_id: int = QUERY_ITEM,
-                  k: int = sim.NEIGHBORS) -> DataFrame:
-    """The ``k`` films most similar to one film, with catalog titles."""
-    top = sim.similar_to(_ratings(spark, base), item_id, k)
+                  k: int = sim.NEIGHBORS, score_above: float = sim.SCORE_ABOVE,
+                  pairs_above: float = sim.PAIRS_ABOVE) -> DataFrame:
+    """The ``k`` films most similar to one film above both thresholds, with catalog titles."""
+    # the search runs once; titles are joined to its few written rows
+    top = checkpoint_table(sim.similar_to(_ratings(spark, base), item_id, k, score_above, pairs_above),
+                           "similar_items")
     return sim.with_titles(top, read_table(spark, base, "movie_catalog"))
 
 
@@ -62,16 +63,6 @@ def lookup_item_title(spark: SparkSession, base: str, item_id: int = QUERY_ITEM)
     return sim.lookup_title(read_table(spark, base, "movie_catalog"), item_id)
 
 
-def capped_item_similarity(spark: SparkSession, base: str,
-                           max_lines: int = CAPPED_LINES) -> DataFrame:
-    """Item similarity with each rater capped at ``max_lines`` sampled lines.
-
-    Trades exactness for a bound of max_lines*(max_lines-1)/2 co-ratings per
-    rater; raters under the cap contribute exactly as in ``item_similarity``.
-    """
-    return sim.item_similarity(sim.cap_lines_per_user(_ratings(spark, base), max_lines))
-
-
 def kfold_blocks(spark: SparkSession, base: str, k: int = FOLDS) -> DataFrame:
     """The ratings with their fold ``block`` (1..k) in file order, written once."""
     blocks = splits.kfold_assign(_ratings(spark, base), "line_no", k)

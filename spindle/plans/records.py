@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spindle.operators import records as rec
-from spindle.session import checkpoint_table, fresh_path, write_parquet
+from spindle.session import checkpoint_table, fresh_path, read_part, write_parquet
 from spindle.sources.sinks import write_report, write_text
 from spindle.sources.tables import read_table
 
@@ -16,13 +16,12 @@ def _records(spark: SparkSession, base: str) -> DataFrame:
 
 
 def parse_record_lines(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
-    """Parse record lines into six typed columns; malformed lines go to
-    ``target/quarantine`` and records to ``target/parsed``."""
+    """Parse record lines into six typed columns; the table at
+    ``target`` has the parts ``parsed`` and, for malformed lines, ``quarantine``."""
     target = target or fresh_path(spark, "record_lines")
-    parsed, malformed = rec.split_record_lines(read_table(spark, base, "record_lines"))
-    write_parquet(malformed, f"{target}/quarantine")
-    write_parquet(parsed, f"{target}/parsed")
-    return spark.read.schema(parsed.schema).parquet(f"{target}/parsed")
+    marked = rec.mark_record_lines(read_table(spark, base, "record_lines"))
+    write_parquet(marked, target, partition_by=["part"])
+    return read_part(spark, target, marked.drop("value", "part").schema, "parsed")
 
 
 def record_fragments(spark: SparkSession, base: str) -> DataFrame:

@@ -6,6 +6,8 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def work_root(spark: SparkSession) -> str:
@@ -52,6 +54,12 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return path
 
 
+def read_part(spark: SparkSession, path: str, schema: StructType, part: str) -> DataFrame:
+    """Rows of one ``part`` of a table written by part; none when nothing was written to it."""
+    whole = StructType([*schema, StructField("part", StringType())])
+    return spark.read.schema(whole).parquet(path).where(F.col("part") == part).select(*schema.fieldNames())
+
+
 def checkpoint_table(df: DataFrame, name: str) -> DataFrame:
     """Cut lineage by writing ``df`` to the shared work folder and reading it back.
 

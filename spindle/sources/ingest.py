@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spindle.session import fresh_path, write_parquet
+from spindle.session import fresh_path, read_part, write_parquet
 from spindle.sources.tables import SCHEMAS, read_table
 from spindle.streaming.sink import SnapshotLog
 
@@ -39,11 +39,14 @@ def loaded_shards(spark: SparkSession, target: str) -> DataFrame:
 
 def read_committed(spark: SparkSession, target: str, part: str = "clean") -> DataFrame:
     """The committed rows of ``part`` ('clean' or 'quarantine') at ``target``."""
-    batches = [r.batch for r in loaded_shards(spark, target).select("batch").distinct().collect()]
-    if not batches:
-        return None
-    paths = [f"{target}/batches/batch={b}/part={part}" for b in batches]
-    return spark.read.schema(SCHEMAS["chapter_views"]).parquet(*paths)
+    views = SCHEMAS["chapter_views"]
+    committed = loaded_shards(spark, target).select("batch").distinct()
+    if committed.isEmpty():
+        return spark.createDataFrame([], views)
+    # a batch without rows of this part has no folder for it, so the whole table is read by its schema
+    schema = T.StructType([*views, T.StructField("batch", T.StringType()), T.StructField("part", T.StringType())])
+    rows = spark.read.schema(schema).parquet(f"{target}/batches").where(F.col("part") == part)
+    return rows.join(committed, "batch", "left_semi").select(*views.fieldNames())
 
 
 def _pack_by_rows(sizes, rows_per_batch: int) -> list[list[str]]:
@@ -61,17 +64,16 @@ def _pack_by_rows(sizes, rows_per_batch: int) -> list[list[str]]:
 
 
 def ingest_view_shards(spark: SparkSession, base: str, target: str | None = None,
-                       rows_per_batch: int = 50_000_000,
-                       max_batches: int | None = None) -> DataFrame:
+                       batches: int = 4) -> DataFrame:
     """Load every view shard into a clean view table at ``target``; return its rows.
 
     A row is clean when user_id, chapter_id and viewed_at are all present;
     the rest go to the quarantine with their shard. Each batch is one scan
     that writes both parts. Repeated and late rows
-    are kept. Shards are loaded in name order, packed into batches of about
-    ``rows_per_batch`` rows. Shards already in the ledger are skipped, so
-    running again, or after a stop (``max_batches`` stops early on purpose),
-    loads exactly the missing shards.
+    are kept. Missing shards are loaded in name order in about ``batches``
+    batches of similar size, so the number of scans does not grow with the
+    table. Shards already in the ledger are skipped: running again, or after a
+    stop, loads exactly the missing ones.
     """
     target = target or fresh_path(spark, "view_shards")
     views = read_table(spark, base, "chapter_views")
@@ -80,19 +82,15 @@ def ingest_view_shards(spark: SparkSession, base: str, target: str | None = None
              .join(done, "shard", "left_anti").collect())
     valid = (F.col("user_id").isNotNull() & F.col("chapter_id").isNotNull()
              & F.col("viewed_at").isNotNull())
-    for n, shards in enumerate(_pack_by_rows(sizes, rows_per_batch)):
-        if max_batches is not None and n >= max_batches:
-            break
+    rows_per_batch = -(-sum(row.n for row in sizes) // batches)
+    for shards in _pack_by_rows(sizes, rows_per_batch):
         batch = uuid.uuid4().hex
         rows = views.where(F.col("shard").isin(shards)).withColumn(
             "part", F.when(valid, "clean").otherwise("quarantine"))
         write_parquet(rows, f"{target}/batches/batch={batch}", partition_by=["part"])
         (spark.createDataFrame([(s, batch) for s in shards], LEDGER).coalesce(1)
          .write.mode("errorifexists").json(f"{target}/_ledger/{batch}"))
-    clean = read_committed(spark, target)
-    if clean is None:
-        return spark.createDataFrame([], views.schema)
-    return clean.select("user_id", "chapter_id", "viewed_at", "shard")
+    return read_committed(spark, target)
 
 
 def rating_is_valid(lo: int = 1, hi: int = 5):
@@ -105,15 +103,15 @@ def rating_is_valid(lo: int = 1, hi: int = 5):
 def ingest_ratings(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Load the ratings into a clean table at ``target``; return its rows.
 
-    Lines with a missing field or stars outside 1-5 go to ``quarantine``.
+    Lines with a missing field or stars outside 1-5 go to the part
+    ``quarantine`` of the same write.
     Repeats, re-ratings and films missing from the catalog are kept.
     """
     target = target or fresh_path(spark, "ratings")
     ratings = read_table(spark, base, "movie_ratings")
-    ok = rating_is_valid()
-    write_parquet(ratings.where(~F.coalesce(ok, F.lit(False))), f"{target}/quarantine")
-    write_parquet(ratings.where(ok), f"{target}/clean")
-    return spark.read.schema(ratings.schema).parquet(f"{target}/clean")
+    part = F.when(rating_is_valid(), "clean").otherwise("quarantine")
+    write_parquet(ratings.withColumn("part", part), target, partition_by=["part"])
+    return read_part(spark, target, ratings.schema, "clean")
 
 
 def latest_ratings(ratings: DataFrame) -> DataFrame:

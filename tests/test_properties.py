@@ -66,9 +66,9 @@ def _snapshot(spark, parts):
         [(i, rng.randint(1, 8), rng.randint(1, 12), rng.randint(1, 5)) for i in range(300)],
         "line_no bigint, user_id bigint, item_id int, rating int").repartition(parts)
     sims = sorted(sim.item_similarity(ratings).collect())
-    views = spark.createDataFrame([(rng.randint(1, 20), rng.randint(96, 109)) for _ in range(300)],
+    views = spark.createDataFrame([(rng.randint(1, 20), rng.randint(1, 30)) for _ in range(300)],
                                   "user_id bigint, chapter_id int").repartition(parts)
-    chapters = spark.createDataFrame([(c, 1 + (c - 96) // 5) for c in range(96, 110)],
+    chapters = spark.createDataFrame([(c, c % 4) for c in range(1, 31)],
                                      "chapter_id int, course_id int")
     progress = sorted(eng.user_course_progress(views, chapters).collect())
     return counts, degrees, levels, totals, sims, progress

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from spindle.functions.records import double_text
 from spindle.operators import records as rec
 
 # made-up record lines for the test; several are malformed on purpose
@@ -72,3 +73,11 @@ def test_other_separator(spark):
                                           separator=";")
     assert [(r.id, r.int_value) for r in records.collect()] == [("a", 1)]
     assert bad.count() == 1
+
+
+def test_doubles_print_with_the_fewest_digits(spark):
+    values = [7.19e21, 2.0e7, 1.0e10, -1.2345678e300, 12345678.9, 0.5, 1.0e-4, 123.25, None, float("inf"), 9007199254740993.0]
+    df = spark.createDataFrame([(v,) for v in values], "d double")
+    got = [r.t for r in df.select(double_text(F.col("d")).alias("t")).collect()]
+    assert got == ["7.19E21", "2.0E7", "1.0E10", "-1.2345678E300", "1.23456789E7", "0.5", "1.0E-4", "123.25", None,
+                   "Infinity", "9.007199254740992E15"]
