@@ -58,7 +58,9 @@ def approx_top_words(words: DataFrame, k: int = 10, tracked: int = 20_000) -> Da
     # sketches of many tasks are merged in groups first, so that no task gets them all
     sketches = words.groupBy((F.spark_partition_id() % 64).alias("group")).agg(
         F.call_function("approx_top_k_accumulate", F.col("word"), F.lit(tracked)).alias("sketch"))
-    merged = sketches.agg(F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked)).alias("sketch"))
+    # grouped, because without words there is no sketch to merge
+    merged = sketches.groupBy(F.lit(0).alias("all")).agg(
+        F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked)).alias("sketch"))
     top = merged.select(F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(k)).alias("top"))
     return (top.select(F.explode("top").alias("t"))
             .select(F.col("t.item").alias("word"), F.col("t.count").cast("long").alias("n")))
