@@ -1,14 +1,15 @@
 """A table sink for micro-batches, committed per epoch.
 
 Every micro-batch writes its rows into a new folder
-``<path>/changes/epoch=<e>/attempt=<a>`` and then records ``(e, a)`` under
-``<path>/_commits``. Readers use only committed attempts, one per epoch, so a
-batch that failed half-way is invisible and a replayed epoch (which holds
-the same rows) counts once. Nothing is overwritten or deleted.
-
-A keyed table is compacted every ``compact_every`` epochs: the current rows
-are written as a snapshot that later reads start from, so reading the table
-does not slow down as the stream ages.
+``<path>/rows/epoch=<e>/attempt=<a>`` and then a commit under
+``<path>/commits/<e>`` that names all folders the table consists of from then
+on. A batch that failed half-way has no commit and is invisible; a replayed
+epoch (which holds the same rows) starts from the commit before it and counts
+once. Nothing is overwritten or deleted.
+
+Keyed tables merge their folders into one every ``compact_every`` epochs.
+Readers find the newest commit in a logarithm of steps and open only the
+folders it names, so reading does not slow down as the stream ages.
 """
 
 from __future__ import annotations
@@ -21,175 +22,133 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-COMMITS = T.StructType([
-    T.StructField("epoch", T.LongType()),
-    T.StructField("attempt", T.StringType()),
-    T.StructField("kind", T.StringType()),
-])
+COMMIT = T.StructType([T.StructField("folders", T.ArrayType(T.StringType()))])
 
 
 class EpochLog:
-    """Per-epoch outputs of a streaming job under ``path``."""
+    """Per-epoch outputs of a streaming job under ``path``; epochs count from 0 without gaps."""
 
     def __init__(self, path: str):
         self.path = path.rstrip("/")
 
-    def _commit(self, spark: SparkSession, epoch_id: int, attempt: str, kind: str) -> None:
-        (spark.createDataFrame([(int(epoch_id), attempt, kind)], COMMITS).coalesce(1)
-         .write.mode("errorifexists").json(f"{self.path}/_commits/{kind}-{epoch_id}-{attempt}"))
+    def _commits(self, spark: SparkSession, epoch: int) -> DataFrame | None:
+        try:
+            return (spark.read.schema(COMMIT).option("recursiveFileLookup", "true")
+                    .json(f"{self.path}/commits/{epoch}"))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
 
-    def _write(self, df: DataFrame, epoch_id: int, kind: str) -> str:
-        attempt = "a" + uuid.uuid4().hex
-        path = f"{self.path}/{kind}/epoch={epoch_id}/attempt={attempt}"
-        df.write.mode("errorifexists").parquet(path)
-        self._commit(df.sparkSession, epoch_id, attempt, kind)
-        return path
+    def _folders(self, spark: SparkSession, epoch: int) -> list[str]:
+        """Folders that the table consists of after ``epoch``; any of its commits will do."""
+        commits = self._commits(spark, epoch)
+        found = commits.first() if commits is not None else None
+        return found.folders if found else []
+
+    def last_epoch(self, spark: SparkSession) -> int:
+        """The newest committed epoch, -1 for an empty log."""
+        step = 1
+        while self._commits(spark, step - 1) is not None:
+            step *= 2
+        low, high = step // 2 - 1, step - 1
+        while high - low > 1:
+            middle = (low + high) // 2
+            if self._commits(spark, middle) is None:
+                high = middle
+            else:
+                low = middle
+        # the newest commit may have been cut off before it held anything
+        return low if low < 0 or self._folders(spark, low) else low - 1
+
+    def _write_rows(self, df: DataFrame, epoch: int) -> str:
+        folder = f"epoch={epoch}/attempt=a{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(f"{self.path}/rows/{folder}")
+        return folder
+
+    def _commit(self, spark: SparkSession, epoch: int, folders: list[str]) -> None:
+        (spark.createDataFrame([(folders,)], COMMIT).coalesce(1)
+         .write.mode("errorifexists").json(f"{self.path}/commits/{epoch}/{uuid.uuid4().hex}"))
+
+    def _read(self, spark: SparkSession, folders: list[str], schema: T.StructType) -> DataFrame:
+        """Rows of ``folders`` with their ``epoch``."""
+        if not folders:
+            return spark.createDataFrame([], schema).withColumn("epoch", F.lit(0).cast("long"))
+        rows = (spark.read.schema(schema).option("basePath", f"{self.path}/rows")
+                .parquet(*(f"{self.path}/rows/{folder}" for folder in folders)))
+        return rows.select(*schema.fieldNames(), F.col("epoch").cast("long").alias("epoch"))
 
     def write(self, df: DataFrame, epoch_id: int) -> str:
-        """Write one epoch's rows as a new attempt, commit it and return its folder."""
-        return self._write(df, epoch_id, "changes")
-
-    def _commits(self, spark: SparkSession) -> DataFrame | None:
-        try:
-            commits = (spark.read.schema(COMMITS).option("recursiveFileLookup", "true")
-                       .json(f"{self.path}/_commits"))
-            chosen = commits.groupBy("kind", "epoch").agg(F.max("attempt").alias("attempt"))
-            if chosen.limit(1).count() == 0:
-                return None
-        except AnalysisException:
-            return None
-        return chosen
-
-    def _read(self, spark: SparkSession, chosen: DataFrame, kind: str,
-              after_epoch: int | None = None) -> DataFrame | None:
-        picked = chosen.where(F.col("kind") == kind).drop("kind")
-        if after_epoch is not None:
-            picked = picked.where(F.col("epoch") > after_epoch)
-        if picked.limit(1).count() == 0:
-            return None
-        rows = spark.read.parquet(f"{self.path}/{kind}")
-        rows = rows.withColumn("epoch", F.col("epoch").cast("long"))
-        return rows.join(F.broadcast(picked), ["epoch", "attempt"], "left_semi").drop("attempt")
-
-    def committed(self, spark: SparkSession) -> DataFrame | None:
-        """Rows of the committed attempt of every epoch, with an ``epoch`` column."""
-        chosen = self._commits(spark)
-        if chosen is None:
-            return None
-        return self._read(spark, chosen, "changes")
+        """Write one epoch's rows, commit them and return their folder."""
+        folder = self._write_rows(df, epoch_id)
+        self._commit(df.sparkSession, epoch_id, [folder])
+        return f"{self.path}/rows/{folder}"
 
 
-class UpsertLog(EpochLog):
-    """A keyed table: the current row of a key is its row from the latest epoch."""
+class KeyedLog(EpochLog):
+    """A table with one row per key, merged from the rows of all epochs."""
 
     def __init__(self, path: str, keys: Sequence[str], schema: T.StructType,
                  compact_every: int = 20):
         super().__init__(path)
         self.keys = list(keys)
         self.schema = schema
+        self.values = [c for c in schema.fieldNames() if c not in self.keys]
         self.compact_every = compact_every
 
+    def merge(self, rows: DataFrame) -> DataFrame:
+        """One row per key from rows of several epochs (column ``epoch``)."""
+        raise NotImplementedError
+
+    def _merged(self, spark: SparkSession, folders: list[str]) -> DataFrame:
+        merged = self.merge(self._read(spark, folders, self.schema))
+        return merged.select(*(F.col(f.name).cast(f.dataType) for f in self.schema))
+
     def write(self, df: DataFrame, epoch_id: int) -> str:
-        path = super().write(df, epoch_id)
-        if self.compact_every and epoch_id > 0 and epoch_id % self.compact_every == 0:
-            spark = df.sparkSession
-            self._write(self.current(spark), epoch_id, "snapshots")
-        return path
+        spark = df.sparkSession
+        earlier = self._folders(spark, epoch_id - 1) if epoch_id else []
+        if epoch_id and not earlier:
+            raise ValueError(f"epoch {epoch_id} does not follow a committed epoch in {self.path}")
+        folder = self._write_rows(df, epoch_id)
+        folders = [*earlier, folder]
+        if len(folders) > self.compact_every:
+            folders = [self._write_rows(self._merged(spark, folders), epoch_id)]
+        self._commit(spark, epoch_id, folders)
+        return f"{self.path}/rows/{folder}"
 
     def current(self, spark: SparkSession) -> DataFrame:
-        """The current table: the latest snapshot updated by the changes after it."""
-        schema = self.schema
-        chosen = self._commits(spark)
-        if chosen is None:
-            return spark.createDataFrame([], schema)
-        snaps = chosen.where(F.col("kind") == "snapshots").agg(F.max("epoch")).first()[0]
-        parts = []
-        if snaps is not None:
-            base = self._read(spark, chosen.where(F.col("epoch") == snaps), "snapshots")
-            parts.append(base.withColumn("epoch", F.lit(snaps).cast("long")))
-        changes = self._read(spark, chosen, "changes", after_epoch=snaps)
-        if changes is not None:
-            parts.append(changes)
-        if not parts:
-            return spark.createDataFrame([], schema)
-        rows = parts[0]
-        for more in parts[1:]:
-            rows = rows.unionByName(more)
-        values = [c for c in schema.fieldNames() if c not in self.keys]
-        latest = rows.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*values), F.col("epoch")).alias("_v"))
-        return latest.select(*[F.col(c).cast(schema[c].dataType) for c in self.keys],
-                             *[F.col(f"_v.{c}").cast(schema[c].dataType).alias(c) for c in values])
-
-
-class SumLog(EpochLog):
-    """A keyed table of running sums: each epoch adds its rows' values per key.
-
-    Compacted like ``UpsertLog``: every ``compact_every`` epochs the totals
-    are written as a snapshot and later reads add only the epochs after it.
-    """
+        """The table after the newest committed epoch."""
+        return self._merged(spark, self._folders(spark, self.last_epoch(spark)))
 
-    def __init__(self, path: str, keys: Sequence[str], schema: T.StructType,
-                 compact_every: int = 20):
-        super().__init__(path)
-        self.keys = list(keys)
-        self.schema = schema
-        self.compact_every = compact_every
 
-    def write(self, df: DataFrame, epoch_id: int) -> str:
-        path = super().write(df, epoch_id)
-        if self.compact_every and epoch_id > 0 and epoch_id % self.compact_every == 0:
-            self._write(self.current(df.sparkSession), epoch_id, "snapshots")
-        return path
+class UpsertLog(KeyedLog):
+    """The current row of a key is its row from the latest epoch."""
 
-    def current(self, spark: SparkSession) -> DataFrame:
-        """Totals per key over every committed epoch."""
-        schema = self.schema
-        chosen = self._commits(spark)
-        if chosen is None:
-            return spark.createDataFrame([], schema)
-        snaps = chosen.where(F.col("kind") == "snapshots").agg(F.max("epoch")).first()[0]
-        parts = []
-        if snaps is not None:
-            parts.append(self._read(spark, chosen.where(F.col("epoch") == snaps), "snapshots"))
-        changes = self._read(spark, chosen, "changes", after_epoch=snaps)
-        if changes is not None:
-            parts.append(changes)
-        if not parts:
-            return spark.createDataFrame([], schema)
-        rows = parts[0].drop("epoch")
-        for more in parts[1:]:
-            rows = rows.unionByName(more.drop("epoch"))
-        values = [c for c in schema.fieldNames() if c not in self.keys]
-        totals = rows.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in values])
-        return totals.select(*[F.col(c).cast(schema[c].dataType) for c in schema.fieldNames()])
+    def merge(self, rows: DataFrame) -> DataFrame:
+        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*self.values), "epoch").alias("_v"))
+        return latest.select(*self.keys, "_v.*")
+
+
+class SumLog(KeyedLog):
+    """Running sums: each epoch adds its rows' values per key."""
+
+    def merge(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(*(F.sum(c).alias(c) for c in self.values))
 
 
 class SnapshotLog(EpochLog):
-    """A table rewritten whole each epoch; the current table is the latest snapshot."""
+    """A table rewritten whole each epoch; the current table is the latest one."""
 
     def current(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         return self.current_with_epoch(spark, schema)[0]
 
     def current_before(self, spark: SparkSession, schema: T.StructType, epoch: int) -> DataFrame:
-        """The latest snapshot committed before ``epoch`` (empty when there is none)."""
-        chosen = self._commits(spark)
-        if chosen is None:
-            return spark.createDataFrame([], schema)
-        earlier = chosen.where((F.col("kind") == "changes") & (F.col("epoch") < epoch))
-        last = earlier.agg(F.max("epoch")).first()[0]
-        if last is None:
-            return spark.createDataFrame([], schema)
-        rows = self._read(spark, earlier.where(F.col("epoch") == last), "changes")
-        return rows.select(*[F.col(c).cast(schema[c].dataType) for c in schema.fieldNames()])
+        """The table that ``epoch`` starts from (empty for the first)."""
+        return self._read(spark, self._folders(spark, epoch - 1), schema).drop("epoch")
 
     def current_with_epoch(self, spark: SparkSession,
                            schema: T.StructType) -> tuple[DataFrame, int | None]:
-        """The latest snapshot and its epoch (an empty table and None for an empty log)."""
-        chosen = self._commits(spark)
-        if chosen is None:
-            return spark.createDataFrame([], schema), None
-        last = chosen.where(F.col("kind") == "changes").agg(F.max("epoch")).first()[0]
-        rows = self._read(spark, chosen.where(F.col("epoch") == last), "changes")
-        cols = [F.col(c).cast(schema[c].dataType) for c in schema.fieldNames()]
-        return rows.select(*cols), last
+        """The latest table and its epoch (an empty table and None for an empty log)."""
+        last = self.last_epoch(spark)
+        rows = self._read(spark, self._folders(spark, last), schema).drop("epoch")
+        return rows, last if last >= 0 else None
