@@ -17,7 +17,7 @@ JOBS = {
     name: getattr(module, name)
     for module, names in [
         (engagement, ["user_course_progress", "course_point_tiers", "course_ranking",
-                      "course_tier_breakdown"]),
+                      "course_tier_breakdown", "chapter_drop_off"]),
         (ingest, ["ingest_view_shards"]),
         (keywords, ["word_counts", "stopword_hits", "top_keywords", "approx_top_keywords"]),
         (graph, ["node_degrees", "degree_extremes", "degree_histogram", "named_degrees",

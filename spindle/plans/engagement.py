@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from spindle.operators import engagement as eng
 from spindle.session import fresh_path, write_parquet
-from spindle.sources.tables import read_table
+from spindle.sources.tables import SCHEMAS, read_table
+from spindle.sources.text import scan_fields
 
 
 def user_course_progress(spark: SparkSession, base: str) -> DataFrame:
@@ -34,6 +35,26 @@ def course_ranking(spark: SparkSession, base: str, target: str | None = None) ->
     return spark.read.schema(ranked.schema).parquet(target).orderBy(F.desc("score"), F.asc("course_id"))
 
 
+def course_ranking_from_files(spark: SparkSession, views: str, chapters: str, titles: str) -> DataFrame:
+    """The course ranking from headerless comma-separated files.
+
+    ``views`` is a folder or glob of shards (user_id, chapter_id, ...), read as
+    one table; ``chapters`` holds (chapter_id, course_id) and ``titles``
+    (course_id, title). Fields go by position, further ones are ignored, and
+    an empty field is null; a title therefore ends at its first comma.
+    """
+    progress = eng.user_course_progress(
+        scan_fields(spark, views, SCHEMAS["chapter_views"][:2]),
+        scan_fields(spark, chapters, SCHEMAS["course_chapters"]))
+    return eng.rank_courses(eng.course_scores(progress), scan_fields(spark, titles, SCHEMAS["course_titles"]))
+
+
+def chapter_drop_off(spark: SparkSession, base: str) -> DataFrame:
+    """At which chapter of each course its viewers stop."""
+    return eng.chapter_drop_off(read_table(spark, base, "chapter_views"),
+                                read_table(spark, base, "course_chapters"))
+
+
 def course_tier_breakdown(spark: SparkSession, base: str) -> DataFrame:
     """Viewers of each course per completion tier, with the course title."""
     return eng.tier_breakdown(user_course_progress(spark, base),

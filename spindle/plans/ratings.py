@@ -3,15 +3,20 @@ splits and the current-rating table."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindle.operators import similarity as sim
 from spindle.operators import splits
+from spindle.operators.common import top_k_per_group
 from spindle.session import checkpoint_table, fresh_path, write_parquet
 from spindle.sources import ingest
 from spindle.sources.sinks import write_splits
 from spindle.sources.tables import read_table
+from spindle.sources.text import scan_latin1_catalog, scan_tsv_ratings
 
 RATING_COLUMNS = ["line_no", "user_id", "item_id", "rating", "rated_at"]
 # The film the single-film lookups are about.
@@ -51,6 +56,31 @@ def similar_items(spark: SparkSession, base: str, item_id: int = QUERY_ITEM,
     return sim.with_titles(top, read_table(spark, base, "movie_catalog"))
 
 
+def film_lookups_from_files(spark: SparkSession, ratings: str, catalog: str,
+                            lookups: Sequence[tuple[int, int, float, float]], k: int = sim.NEIGHBORS,
+                            target: str | None = None) -> DataFrame:
+    """Several similar-film lookups against one similarity table, from raw files.
+
+    ``ratings`` is tab-separated (user_id, item_id, rating, rated_at) and
+    ``catalog`` a '|'-separated ISO-8859-1 file of item_id and title. All pairs
+    are scored once and written to ``target``; each lookup ``(number, film,
+    score_above, pairs_above)`` then reads that table. Returns ``lookup, item_id,
+    rank, score, num_pairs, title`` of up to ``k`` films per lookup.
+    """
+    # the files have no line numbers; a hash spreads a heavy user's lines just as well
+    lines = scan_tsv_ratings(spark, ratings).withColumn("line_key", F.xxhash64("item_id", "rated_at"))
+    pairs = sim.item_similarity(lines, key="line_key")
+    stored = spark.read.schema(pairs.schema).parquet(
+        write_parquet(pairs, target or fresh_path(spark, "film_similarity")))
+    found = [sim.neighbors_of(stored, film, k, score_above, pairs_above).select(
+        F.lit(number).alias("lookup"), F.lit(film).alias("film"), "item_id", "score", "num_pairs")
+        for number, film, score_above, pairs_above in lookups]
+    top = checkpoint_table(top_k_per_group(
+        reduce(DataFrame.unionByName, found), ["lookup"], sim.rank_order("item_id"), k), "film_lookups")
+    titles = sim.catalog_titles(scan_latin1_catalog(spark, catalog), top)
+    return top.join(titles, "item_id", "left").select("lookup", "item_id", "rank", "score", "num_pairs", "title")
+
+
 def all_item_neighbors(spark: SparkSession, base: str, k: int = sim.NEIGHBORS,
                        target_pairs: int = sim.TARGET_PAIRS_PER_TASK) -> DataFrame:
     """Every film's ``k`` most similar films under the lookup thresholds."""

@@ -61,8 +61,19 @@ def scan_csv_glob(spark: SparkSession, pattern: str, schema: T.StructType,
     return scan_csv_positional(spark, pattern, schema, sep, on_error)
 
 
+def scan_fields(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",") -> DataFrame:
+    """Headerless separated fields by position; empty, missing and unreadable ones are null.
+
+    ``path`` is a file, a glob or a folder, whose subfolders are read too.
+    """
+    fields = F.split("value", rf"\Q{sep}\E")
+    lines = spark.read.option("recursiveFileLookup", "true").text(path)
+    return lines.select(*(F.nullif(F.get(fields, F.lit(i)), F.lit("")).try_cast(f.dataType).alias(f.name)
+                          for i, f in enumerate(schema)))
+
+
 RAW_RATINGS = T.StructType([
-    T.StructField("user_id", T.IntegerType()),
+    T.StructField("user_id", T.LongType()),
     T.StructField("item_id", T.IntegerType()),
     T.StructField("rating", T.IntegerType()),
     T.StructField("rated_at", T.LongType()),

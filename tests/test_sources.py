@@ -86,3 +86,11 @@ def test_latin1_catalog_short_first_line(spark):
     data = "7\n8|Élan (2001)|x|y\n".encode("latin-1")
     rows = readers.scan_latin1_catalog(spark, _write(d, "u.item", data)).collect()
     assert [(r.item_id, r.title) for r in rows] == [(7, None), (8, "Élan (2001)")]
+
+
+def test_fields_by_position_allow_gaps(spark):
+    d = tempfile.mkdtemp()
+    os.mkdir(os.path.join(d, "shard=1"))
+    _write(os.path.join(d, "shard=1"), "part.csv", b"1,Trailing ,x\n,no id\n3,\nbad,row\n5\n")
+    rows = readers.scan_fields(spark, d, TITLES).collect()
+    assert [tuple(r) for r in rows] == [(1, "Trailing "), (None, "no id"), (3, None), (None, "row"), (5, None)]
