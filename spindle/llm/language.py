@@ -63,11 +63,16 @@ def learn_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE
     """Languages in ``lang`` and the log probability of each trigram slot in them.
 
     Learns from at most ``per_language`` texts of each language, chosen by a hash of
-    ``doc_id``. Rows without a text or language are not used.
+    ``doc_id``. Rows without an id, text or language are not used.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    usable = labelled.where("lang is not null and length(text) > 0")
-    chosen = checkpoint_table(usable.select("lang", "doc_id").withColumn("n", F.row_number().over(order))
+    usable = labelled.where("lang is not null and doc_id is not null and length(text) > 0")
+    # about twice the texts needed pass this draw, so that no task ranks a whole language
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
+    sizes = usable.groupBy("lang").agg(F.count(F.lit(1)).alias("texts"))  # one row per language
+    drawn = usable.select("lang", "doc_id", place.alias("place")).join(F.broadcast(sizes), "lang").where(
+        F.col("place") / (1 << 30) * F.col("texts") < 2 * per_language)
+    order = Window.partitionBy("lang").orderBy("place", "doc_id")
+    chosen = checkpoint_table(drawn.withColumn("n", F.row_number().over(order))
                               .where(F.col("n") <= per_language).select("lang", "doc_id").distinct(), "sample")
     languages = sorted(r.lang for r in chosen.select("lang").distinct().collect())  # one row per language
     counts = np.zeros(len(languages) << SLOT_BITS)
