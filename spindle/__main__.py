@@ -9,7 +9,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from spindle.plans import engagement, graph, keywords, logs, ratings, records
+from spindle.plans import engagement, graph, keywords, logs, ratings, records, subtitles
 from spindle.sources import ingest
 from spindle.streaming import jobs as streams
 
@@ -31,7 +31,9 @@ JOBS = {
         (ratings, ["co_rating_pair_load", "item_similarity", "similar_items", "all_item_neighbors",
                    "lookup_item_title", "kfold_splits", "holdout_splits",
                    "fold_item_similarity", "holdout_item_similarity", "similarity_holdout_error",
-                   "ingest_ratings", "merge_latest_ratings", "item_rating_stats"]),
+                   "ingest_ratings", "merge_latest_ratings", "item_rating_stats", "recommend_films",
+                   "predict_fold_ratings"]),
+        (subtitles, ["parse_subtitle_cues"]),
         (streams, ["course_ranking_stream", "distinct_views_stream", "log_level_counts_stream",
                    "keyword_counts_stream", "ratings_upsert_stream"]),
     ]

@@ -1,5 +1,4 @@
-"""Operators shared across jobs: size-checked broadcast, per-group top-k and
-distributed row positions."""
+"""Operators shared across jobs: per-group top-k and distributed row positions."""
 
 from __future__ import annotations
 
@@ -9,20 +8,6 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest row count a derived dimension may have to be broadcast to every task.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` itself.
-
-    The check is a bounded count (``limit(max_rows + 1)``), so it stops early
-    on a large input; beyond the bound the join falls back to a shuffle join
-    and adaptive execution may still choose a broadcast at run time.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def top_k_per_group(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
                     k: int, rank_col: str = "rank") -> DataFrame:
@@ -37,17 +22,12 @@ def top_k_per_group(df: DataFrame, group_cols: Sequence[str], order: Sequence[Co
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 
 
-def add_positions(df: DataFrame, order_col: str, name: str = "pos",
-                  slices: int | None = None, with_total: str | None = None) -> DataFrame:
-    """Add the 1-based position of each row in ``order_col`` order.
+def add_slices(df: DataFrame, order_col: str, slices: int | None = None) -> DataFrame:
+    """Add ``_slice``, which cuts the rows into balanced ranges of ``order_col``.
 
-    ``order_col`` must be unique and non-null. A single global
-    ``row_number()`` would sort everything in one task, so instead the key
-    range is cut into ``slices`` balanced slices at approximate quantiles
-    (one sampling pass), rows are numbered inside their slice, and each slice
-    adds the row count of all slices before it. Slices come from fixed
-    boundaries, so every use of the slice column agrees. ``with_total`` also
-    attaches the total row count under that name.
+    The ranges are cut at approximate quantiles (one sampling pass). A window
+    per slice then replaces a window over all rows, which would sort everything
+    in one task. Boundaries are fixed values, so every use of the column agrees.
     """
     spark = df.sparkSession
     if slices is None:
@@ -65,6 +45,18 @@ def add_positions(df: DataFrame, order_col: str, name: str = "pos",
     else:
         # no boundaries (one slice, or no rows to sample): everything is slice 0
         sliced = keyed.withColumn("_slice", F.lit(0.0)).drop(key)
+    return sliced
+
+
+def add_positions(df: DataFrame, order_col: str, name: str = "pos",
+                  slices: int | None = None, with_total: str | None = None) -> DataFrame:
+    """Add the 1-based position of each row in ``order_col`` order.
+
+    ``order_col`` must be unique and non-null. Rows are numbered inside their
+    slice (``add_slices``), and each slice adds the row count of all slices
+    before it. ``with_total`` also attaches the total row count under that name.
+    """
+    sliced = add_slices(df, order_col, slices)
     counts = sliced.groupBy("_slice").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spindle.functions.text import CLEAN_TEXT_PATTERN, has_visible_char, normalize_text
-from spindle.operators.common import small_side
 
 
 def tokenize(lines: DataFrame, column: str = "value",
@@ -23,7 +22,7 @@ def tokenize(lines: DataFrame, column: str = "value",
 
 
 def _stop_list(stopwords: DataFrame) -> DataFrame:
-    return small_side(stopwords.select("word").where(F.col("word").isNotNull()).distinct())
+    return stopwords.select("word").where(F.col("word").isNotNull()).distinct()
 
 
 def remove_stopwords(words: DataFrame, stopwords: DataFrame | None) -> DataFrame:

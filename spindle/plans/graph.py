@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spindle.operators import graph
 from spindle.sources.tables import read_table
+from spindle.sources.text import scan_quoted_names, scan_text_lines
 
 
 def _degrees(spark: SparkSession, base: str, skip_empty: bool = False) -> DataFrame:
@@ -63,3 +65,16 @@ def least_connected_clean(spark: SparkSession, base: str) -> DataFrame:
 def degree_histogram(spark: SparkSession, base: str) -> DataFrame:
     """Number of nodes per degree."""
     return graph.degree_histogram(_degrees(spark, base))
+
+
+def degrees_of_separation(spark: SparkSession, lines: str, names: str, start: str = "1") -> DataFrame:
+    """How many co-appearances separate each character from ``start``, from raw files.
+
+    ``lines`` holds adjacency lines and ``names`` lines of id and quoted name.
+    Returns ``id, steps, name`` of every character that can be reached; the name
+    is the smallest of that id, or null.
+    """
+    found = graph.steps_from(scan_text_lines(spark, lines), start)
+    one_name = scan_quoted_names(spark, names).where(F.col("name").isNotNull()).groupBy("id").agg(
+        F.min("name").alias("name"))
+    return found.join(one_name, "id", "left").select("id", "steps", "name")

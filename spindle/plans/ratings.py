@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spindle.operators import recommend
 from spindle.operators import similarity as sim
 from spindle.operators import splits
 from spindle.operators.common import top_k_per_group
@@ -88,6 +89,16 @@ def all_item_neighbors(spark: SparkSession, base: str, k: int = sim.NEIGHBORS,
     return sim.all_neighbors(pairs, k)
 
 
+def recommend_films(spark: SparkSession, base: str, k: int = recommend.RECOMMENDATIONS) -> DataFrame:
+    """Up to ``k`` films per rater that they have not rated, from the films most like those they rated."""
+    lines = _ratings(spark, base)
+    # at most ten rows per film; written, so that Spark knows the size when it plans the join
+    neighbors = checkpoint_table(all_item_neighbors(spark, base), "film_neighbors")
+    best = recommend.recommend(ingest.latest_ratings(lines), lines.where(F.col("item_id").isNotNull()), neighbors, k)
+    titles = sim.catalog_titles(read_table(spark, base, "movie_catalog"))
+    return best.join(titles, "item_id", "left").select("user_id", "item_id", "rank", "strength", "title")
+
+
 def lookup_item_title(spark: SparkSession, base: str, item_id: int = QUERY_ITEM) -> DataFrame:
     """The catalog title of one film."""
     return sim.lookup_title(read_table(spark, base, "movie_catalog"), item_id)
@@ -113,6 +124,12 @@ def kfold_splits(spark: SparkSession, base: str, k: int = FOLDS,
     return out
 
 
+def predict_fold_ratings(spark: SparkSession, base: str, k: int = FOLDS) -> DataFrame:
+    """Every rating predicted from the folds it is not in, to judge the model by its errors."""
+    predicted = recommend.predict_folds(kfold_blocks(spark, base, k), k)
+    return predicted.select("line_no", F.col("block").alias("fold"), "user_id", "item_id", "rating", "prediction")
+
+
 def holdout_test(spark: SparkSession, base: str) -> DataFrame:
     """(set_name, line_no) of every holdout test line, written once (at most
     ``HOLDOUT_MAX_TEST`` rows per set)."""

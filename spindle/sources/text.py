@@ -115,5 +115,6 @@ NAMES = T.StructType([
 
 def scan_quoted_names(spark: SparkSession, path: str) -> DataFrame:
     """(id, name) from space-separated lines; a double-quoted name keeps its
-    spaces, an unquoted one is cut at its first space."""
-    return spark.read.csv(path, schema=NAMES, sep=" ", quote='"', mode="PERMISSIVE")
+    spaces, an unquoted one is cut at its first space. Backslashes are ordinary
+    characters."""
+    return spark.read.csv(path, schema=NAMES, sep=" ", quote='"', escape="", mode="PERMISSIVE")
