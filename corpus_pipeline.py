@@ -24,7 +24,7 @@ LEAST_CONFIDENCE = 0.5
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that have no letters or fit no language better than all others together."""
+    """Drop documents that have no letters, are in no known language or fit none better than all others together."""
     row = F.xxhash64("doc_id", F.coalesce("text", F.lit("")))
     languages, model = learn_languages(docs)
     found = identify(document_evidence(docs.withColumn("doc_id", row)), languages, model)

@@ -7,6 +7,10 @@ whole corpus: how often a declared language or an address suffix goes with each
 language that the text itself suggests, and how a host's texts are spread over
 languages. A host with few texts leans on its domain, and a small domain on the
 corpus. Bayes' rule adds it all up.
+
+A text may also be in none of the languages, or be noise. Its trigrams are then
+taken to be a third as far above chance as those of a language's own texts. This
+is judged against all languages together, so a text that mixes them is not strange.
 """
 
 from __future__ import annotations
@@ -26,6 +30,7 @@ SAMPLE_PER_LANGUAGE = 1000
 SLOT_BITS = 15
 SMOOTHING = 10.0
 UNKNOWN = "und"
+OTHER_SHARE = 0.01  # texts expected to be in no known language
 # letters fold to lower case, bytes of other scripts stay, everything else separates words
 _LETTERS = np.full(256, 32, np.uint8)
 _LETTERS[97:123] = _LETTERS[65:91] = np.arange(97, 123)
@@ -84,7 +89,21 @@ def learn_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE
     return languages, np.log(counts / counts.sum(1, keepdims=True)).astype(np.float32)
 
 
+def other_level(model: np.ndarray) -> float:
+    """Log probability per trigram of a text in no known language.
+
+    It lies between an even spread over all slots and what the languages' own texts
+    reach on average, a third of the way up.
+    """
+    share = np.exp(model.astype(float))
+    share -= share.min(1, keepdims=True)  # smoothing is not part of the texts
+    own = (share * model).sum(1) / np.maximum(share.sum(1), 1e-300)
+    return float((own.mean() - 2 * np.log(model.shape[1])) / 3)
+
+
 def _likelihoods(model: np.ndarray):
+    strange = other_level(model) - np.log(np.exp(model.astype(float)).mean(0))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
@@ -92,10 +111,11 @@ def _likelihoods(model: np.ndarray):
                 # neighbouring trigrams overlap, so each counts for a third
                 sums = np.stack([np.bincount(owner, row[slots], len(part)) / 3 for row in model], 1)
                 n = np.bincount(owner, minlength=len(part))
+                other = np.bincount(owner, strange[slots], len(part)) / 3 + np.log(OTHER_SHARE)
                 yield pa.RecordBatch.from_arrays(
-                    [*(part.column(c) for c in part.schema.names if c != "text"), pa.array(n),
+                    [*(part.column(c) for c in part.schema.names if c != "text"), pa.array(n), pa.array(other),
                      pa.FixedSizeListArray.from_arrays(pa.array(sums.ravel()), len(model)).cast(pa.list_(pa.float64()))],
-                    [*(c for c in part.schema.names if c != "text"), "trigrams", "likelihood"])
+                    [*(c for c in part.schema.names if c != "text"), "trigrams", "other", "likelihood"])
     return run
 
 
@@ -116,7 +136,9 @@ def identify(texts: DataFrame, languages: list[str], model: np.ndarray) -> DataF
 
     Returns ``id, language, confidence, text_language, trigrams``. Missing
     evidence counts as a value of its own. A text without letters has no
-    language of its own: it and a corpus without known languages give ``und``.
+    language of its own: it and a corpus without known languages give ``und``, and so does
+    a text that fits no known language. ``confidence`` is the probability of the best known
+    language, with none of them as one of the choices.
     """
     kept = "id long, declared string, suffix string, host string, domain string"
     texts = texts.select(F.col("id").cast("long").alias("id"), F.coalesce("text", F.lit("")).alias("text"),
@@ -127,8 +149,9 @@ def identify(texts: DataFrame, languages: list[str], model: np.ndarray) -> DataF
                             F.lit(UNKNOWN).alias("text_language"), F.lit(0).cast("long").alias("trigrams"))
     k = len(languages)
     scored = checkpoint_table(texts.mapInArrow(
-        _likelihoods(model), f"{kept}, trigrams long, likelihood array<double>").withColumn(
-        "guess", F.when(F.col("trigrams") > 0, F.array_position("likelihood", F.array_max("likelihood")) - 1)),
+        _likelihoods(model), f"{kept}, trigrams long, other double, likelihood array<double>").withColumn(
+        "guess", F.when((F.col("trigrams") > 0) & (F.col("other") <= 0),
+                        F.array_position("likelihood", F.array_max("likelihood")) - 1)),
         "likelihoods")
     totals = np.array(_spread(scored, [], k).first().counts or [0.0] * k) + SMOOTHING / k
     corpus = F.array(*map(F.lit, (totals / totals.sum()).tolist()))
@@ -146,13 +169,15 @@ def identify(texts: DataFrame, languages: list[str], model: np.ndarray) -> DataF
     fused = fused.withColumn("evidence", evidence).withColumn("most", F.array_max("evidence"))
     names = F.array(*map(F.lit, languages))
     total = F.aggregate("evidence", F.lit(0.0), lambda s, x: s + F.exp(x - F.col("most")))
+    total *= 1 + F.exp("other")  # odds of no known language
     known = F.col("trigrams") > 0
     return fused.select(
         "id",
-        F.when(known, names[F.array_position("evidence", F.col("most")).cast("int") - 1]).otherwise(UNKNOWN)
+        F.when(known & (F.col("other") <= 0), names[F.array_position("evidence", F.col("most")).cast("int") - 1])
+        .otherwise(UNKNOWN)
         .alias("language"),
         F.when(known, 1 / total).otherwise(0.0).alias("confidence"),
-        F.when(known, names[F.col("guess").cast("int")]).otherwise(UNKNOWN).alias("text_language"), "trigrams")
+        F.when(F.col("guess").isNotNull(), names[F.col("guess").cast("int")]).otherwise(UNKNOWN).alias("text_language"), "trigrams")
 
 
 def page_evidence(pages: DataFrame) -> DataFrame:

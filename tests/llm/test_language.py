@@ -1,6 +1,7 @@
 """Language identification: held-out accuracy and weak texts carried by other evidence."""
 
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -38,3 +39,20 @@ def test_odd_rows_and_evidence(spark):
     assert identify(df.limit(0), languages, model).count() == 0
     assert learn_languages(spark.createDataFrame([], "doc_id long, text string, lang string"))[0] == []
     assert {r.language for r in identify(df, [], model).collect()} == {"und"}
+
+
+def test_unknown_languages_and_noise_are_rejected(spark, data_dir):
+    docs = read_corpus(spark, os.path.join(data_dir, "sf0.01"))
+    languages, model = learn_languages(docs.where("lang <> 'es' and doc_id % 2 = 0"))
+    rng = random.Random(3)
+    # made-up words in other alphabets and of random letters
+    alphabets = ["абвгдежзиклмнопрст", "αβγδεζηθικλμνξοπ", "的一是不了人我在有他这中大来上", "abcdefghijklmnopqrstuvwxyz"]
+    word = lambda letters: "".join(rng.choice(letters) for _ in range(rng.randint(2, 9)))
+    noise = [(10**6 + i, " ".join(word(alphabets[i % 4]) for _ in range(20 + 80 * (i % 2))), "en", "s1") for i in range(80)]
+    rows = docs.where("doc_id % 2 = 1").select("doc_id", "text", "lang", "source").union(
+        spark.createDataFrame(noise, "doc_id long, text string, lang string, source string"))
+    got = {r.id: r for r in identify(document_evidence(rows), languages, model).collect()}
+    for row in rows.collect():
+        known = row.doc_id < 10**6 and row.lang != "es"
+        assert (got[row.doc_id].confidence >= 0.5) == known
+        assert (got[row.doc_id].language == "und") == (not known)
