@@ -21,3 +21,14 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"),
                        F.xxhash64(text).alias("text_key"))
+
+
+def integer_vectors(vectors: DataFrame, scale: int, *columns: str) -> DataFrame:
+    """``vec_id``, ``vector`` = floor(``scale`` * component) of ``embedding``, and ``columns``.
+
+    Rows whose vector is null, empty, or holds a null or non-finite component are left out.
+    """
+    usable = "size(embedding) > 0 and forall(embedding, x -> x is not null and abs(double(x)) < double('infinity'))"
+    return vectors.where(usable).select(
+        F.col("vec_id").cast("long").alias("vec_id"),
+        F.expr(f"transform(embedding, x -> floor({scale}D * double(x)))").alias("vector"), *columns)
