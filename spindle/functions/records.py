@@ -12,8 +12,8 @@ RECORD_SEPARATOR = ","
 # A calendar date embedded in record text, YYYY-MM-DD.
 DATE_PATTERN = "\\d{4}-\\d{2}-\\d{2}"
 # A signed decimal integer (field 4) and a decimal number (field 5).
-INT_TEXT = "^[+-]?[0-9]+$"
-NUMBER_TEXT = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+INT_TEXT = "^[+-]?[0-9]+\\z"
+NUMBER_TEXT = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\\z"
 RECORD_FIELD_COUNT = 6
 RECORD_COLUMNS = ("id", "str_value", "letter", "int_value", "double_value", "bool_value")
 
@@ -74,14 +74,15 @@ def as_text(col: Column) -> Column:
 def double_text(col: Column) -> Column:
     """A double with the fewest digits that read back to it; null stays null.
 
-    From 1e7 upwards the JVM's own text can have more digits than needed, so
-    the shortest of all digit counts that reads back is taken there.
+    Below 1e-3 and from 1e7 upwards the JVM's own text can have more digits than
+    needed, so the shortest of all digit counts that reads back is taken there.
     """
     tries = F.array(*[F.format_string(f"%.{digits}e", col) for digits in range(17)])
     short = F.filter(tries, lambda text: text.cast("double") == col)[0]
     whole = F.regexp_replace(short, r"^(-?\d)e", "$1.0e")
-    return F.when(F.abs(col).between(1e7, 1.7976931348623157e308), F.regexp_replace(whole, r"e\+0*", "E")).otherwise(
-        col.cast("string"))
+    size = F.abs(col)
+    scientific = ((size > 0) & (size < 1e-3)) | size.between(1e7, 1.7976931348623157e308)
+    return F.when(scientific, F.regexp_replace(whole, r"e\+?(-?)0*", "E$1")).otherwise(col.cast("string"))
 
 
 def record_line(cols: list[Column], separator: str = ",") -> Column:

@@ -35,16 +35,15 @@ def split_dropping_trailing(col: Column, delimiter: str) -> Column:
     This is the field splitting of line-oriented text formats: ``'a,b,,'``
     gives ``['a', 'b']``, an empty value gives one empty field, and a value
     made only of delimiters gives no field at all. Leading and inner empty
-    fields are kept. Spark's own ``split`` keeps trailing empties, so trailing
-    runs of the delimiter are stripped first.
+    fields are kept. Matches are found from left to right, so where two could
+    overlap the first one counts.
     """
     if len(delimiter) == 1 and delimiter not in REGEX_SPECIAL:
-        # a plain one-character separator: trimming is much cheaper than a regex
+        # a plain one-character separator: trimming it first is cheaper than dropping fields
         stripped = F.rtrim(col, F.lit(delimiter))
+        fields = F.when(stripped == "", F.array().cast("array<string>")).otherwise(F.split(stripped, delimiter, -1))
     else:
-        stripped = F.regexp_replace(col, f"(?:{delimiter})+$", "")
-    return (
-        F.when(col == "", F.array(F.lit("")))
-        .when(stripped == "", F.array().cast("array<string>"))
-        .otherwise(F.split(stripped, delimiter, -1))
-    )
+        trailing = lambda all_fields: F.array_position(F.reverse(F.transform(all_fields, lambda f: f != "")), True) - 1
+        fields = F.transform(F.array(F.split(col, delimiter, -1)), lambda f: F.slice(
+            f, 1, F.when(trailing(f) < 0, 0).otherwise(F.size(f) - trailing(f)).cast("int")))[0]
+    return F.when(col == "", F.array(F.lit(""))).otherwise(fields)

@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 
 from spindle.session import fresh_path, read_part, write_parquet
 from spindle.sources.tables import SCHEMAS, read_table
-from spindle.streaming.sink import SnapshotLog
 
 LEDGER = T.StructType([
     T.StructField("shard", T.StringType()),
@@ -64,15 +63,15 @@ def _pack_by_rows(sizes, rows_per_batch: int) -> list[list[str]]:
 
 
 def ingest_view_shards(spark: SparkSession, base: str, target: str | None = None,
-                       batches: int = 4) -> DataFrame:
+                       batches: int = 4, least_rows: int = 50_000_000) -> DataFrame:
     """Load every view shard into a clean view table at ``target``; return its rows.
 
     A row is clean when user_id, chapter_id and viewed_at are all present;
     the rest go to the quarantine with their shard. Each batch is one scan
     that writes both parts. Repeated and late rows
-    are kept. Missing shards are loaded in name order in about ``batches``
-    batches of similar size, so the number of scans does not grow with the
-    table. Shards already in the ledger are skipped: running again, or after a
+    are kept. Missing shards are loaded in name order in at most about ``batches``
+    batches of similar size and ``least_rows`` or more, so a small table takes one
+    scan and the number of scans does not grow with the table. Shards already in the ledger are skipped: running again, or after a
     stop, loads exactly the missing ones.
     """
     target = target or fresh_path(spark, "view_shards")
@@ -82,7 +81,7 @@ def ingest_view_shards(spark: SparkSession, base: str, target: str | None = None
              .join(done, "shard", "left_anti").collect())
     valid = (F.col("user_id").isNotNull() & F.col("chapter_id").isNotNull()
              & F.col("viewed_at").isNotNull())
-    rows_per_batch = -(-sum(row.n for row in sizes) // batches)
+    rows_per_batch = max(least_rows, -(-sum(row.n for row in sizes) // batches))
     for shards in _pack_by_rows(sizes, rows_per_batch):
         batch = uuid.uuid4().hex
         rows = views.where(F.col("shard").isin(shards)).withColumn(
@@ -129,12 +128,6 @@ def latest_ratings(ratings: DataFrame) -> DataFrame:
                        F.col("_best.line_no").alias("line_no"))
 
 
-def upsert_latest(current: DataFrame, updates: DataFrame) -> DataFrame:
-    """Merge ``updates`` into the ``current`` latest-rating table by (user_id, item_id)."""
-    cols = ["user_id", "item_id", "rating", "rated_at", "line_no"]
-    return latest_ratings(current.select(*cols).unionByName(updates.select(*cols)))
-
-
 LATEST_RATINGS = T.StructType([
     T.StructField("user_id", T.LongType()), T.StructField("item_id", T.IntegerType()),
     T.StructField("rating", T.IntegerType()), T.StructField("rated_at", T.LongType()),
@@ -144,12 +137,10 @@ LATEST_RATINGS = T.StructType([
 def merge_ratings(spark: SparkSession, table: str, updates: DataFrame) -> DataFrame:
     """Upsert rating lines into the current-ratings table at ``table``.
 
-    Each merge reads the newest committed version, keeps per (user, film) the
-    line with the greatest (rated_at, line_no) among it and ``updates``, and
-    commits the result as the next version; an older line arriving late
-    never replaces a newer one. Returns the new current table.
+    Each merge adds the newest of its own lines per (user, film). The current
+    table is the newest of all added lines, by (rated_at, line_no): an older line
+    arriving late never replaces a newer one, and lines added twice change
+    nothing. Returns the current table.
     """
-    log = SnapshotLog(table)
-    current, last = log.current_with_epoch(spark, LATEST_RATINGS)
-    path = log.write(upsert_latest(current, updates), 0 if last is None else last + 1)
-    return spark.read.schema(LATEST_RATINGS).parquet(path)
+    latest_ratings(updates).write.mode("append").parquet(table)
+    return latest_ratings(spark.read.schema(LATEST_RATINGS).parquet(table))

@@ -1,10 +1,8 @@
 """Readers of raw text formats: plain lines, positional CSV, tab-separated
 ratings, a Latin-1 pipe catalog and space-separated quoted names.
 
-The positional readers split lines themselves instead of using the CSV
-reader, which skips blank lines and cannot both keep extra fields and fail
-on short ones. ``on_error`` is ``'fail'`` (raise on a short line or bad
-number) or ``'drop'`` (skip such lines).
+The positional reader splits lines itself, as the CSV reader would take quotes
+apart and skip blank lines.
 """
 
 from __future__ import annotations
@@ -13,54 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spindle.functions.text import split_dropping_trailing
-
 
 def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """One ``value`` row per line, blank lines included; ``path`` may be a glob."""
     return spark.read.text(path)
 
 
-def _positional(lines: DataFrame, schema: T.StructType, sep: str, on_error: str) -> DataFrame:
-    parts = split_dropping_trailing(F.col("value"), sep)
-    cols, checks = [], []
-    for i, field in enumerate(schema.fields):
-        raw = F.get(parts, i)
-        if isinstance(field.dataType, T.StringType):
-            cols.append(raw.alias(field.name))
-            checks.append(raw.isNotNull())
-        else:
-            typed = raw.try_cast(field.dataType)
-            cols.append(typed.alias(field.name))
-            checks.append(typed.isNotNull())
-    ok = checks[0]
-    for c in checks[1:]:
-        ok = ok & c
-    staged = lines.select(*cols, ok.alias("_ok"), F.col("value"))
-    if on_error == "drop":
-        return staged.where("_ok").drop("_ok", "value")
-    if on_error != "fail":
-        raise ValueError("on_error must be 'fail' or 'drop'")
-    guard = F.when(F.col("_ok"), F.lit(True)).otherwise(
-        F.raise_error(F.concat(F.lit("malformed line: "), F.col("value"))))
-    return staged.where(guard).drop("_ok", "value")
-
-
-def scan_csv_positional(spark: SparkSession, path: str, schema: T.StructType,
-                        sep: str = ",", on_error: str = "fail") -> DataFrame:
-    """Headerless separated fields by position, unquoted and untrimmed; extra fields ignored.
-
-    A title with a comma is cut at its first comma and keeps trailing spaces.
-    """
-    return _positional(spark.read.text(path), schema, sep, on_error)
-
-
-def scan_csv_glob(spark: SparkSession, pattern: str, schema: T.StructType,
-                  sep: str = ",", on_error: str = "fail") -> DataFrame:
-    """All shards matching ``pattern`` read as one table of the first fields."""
-    return scan_csv_positional(spark, pattern, schema, sep, on_error)
-
-
 def scan_fields(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",") -> DataFrame:
     """Headerless separated fields by position; empty, missing and unreadable ones are null.
 

@@ -62,20 +62,11 @@ def test_ratings_quarantine(spark, data_dir):
     assert clean.where((F.col("rating") < 1) | (F.col("rating") > 5)).count() == 0
 
 
-def test_merge_in_batches_equals_one_pass(spark, data_dir):
-    ratings = read_table(spark, os.path.join(data_dir, "odd"), "movie_ratings")
-    one_pass = ingest.latest_ratings(ratings)
-    current = ingest.latest_ratings(ratings.where(F.col("line_no") % 3 == 0))
-    for r in (1, 2):
-        current = ingest.upsert_latest(current, ratings.where(F.col("line_no") % 3 == r))
-    assert sorted(current.collect()) == sorted(one_pass.collect())
-
-
-def test_versioned_ratings_table_merges_batches(spark, data_dir):
+def test_ratings_merged_in_batches_equal_one_pass(spark, data_dir):
     base = os.path.join(data_dir, "odd")
     ratings = read_table(spark, base, "movie_ratings")
     table = os.path.join(tempfile.mkdtemp(), "current")
     # later lines first: an older line arriving afterwards must not win
-    for r in (2, 0, 1):
+    for r in (2, 0, 1, 1):
         current = ingest.merge_ratings(spark, table, ratings.where(F.col("line_no") % 3 == r))
     assert sorted(current.collect()) == sorted(ingest.latest_ratings(ratings).collect())

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from spindle.functions.records import double_text
+from spindle.functions.records import date_fragments, double_text
 from spindle.operators import records as rec
 
 # made-up record lines for the test; several are malformed on purpose
@@ -38,6 +38,19 @@ def test_fragments_and_totals(spark, parts):
     assert wrapped == {"x": 20, "y": -2147483647}
 
 
+def test_fragments_of_adjoining_and_overlapping_dates(spark):
+    # made-up texts, each cut where the first date from the left ends
+    texts = {"2025-01-0120-03-04": ["", "20-03-04"], "a2025-01-012025-01-02": ["a"], "2025-01-012025-01-02b": ["", "", "b"],
+             "2025-01-02": [], "": [""], "12025-01-02x2025-01-0": ["1", "x2025-01-0"]}
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert {r.t: r.p for r in df.select("t", date_fragments(F.col("t")).alias("p")).collect()} == texts
+
+
+def test_numbers_with_a_line_feed_are_malformed(spark):
+    _, bad = rec.split_record_lines(_lines(spark, ["a,s,x,12\n,0.5,true", "a,s,x,12,0.5\n,true", "a,s\n,x,12,0.5,true"]))
+    assert sorted(r.line_id for r in bad.collect()) == [0, 1]
+
+
 def test_fingerprint_has_null_id_prefix(spark):
     df = spark.createDataFrame([(1, "ignored", "abc", "q", 7, 0.5, True)],
                                "line_id bigint, id string, str_value string, letter string, "
@@ -76,8 +89,9 @@ def test_other_separator(spark):
 
 
 def test_doubles_print_with_the_fewest_digits(spark):
-    values = [7.19e21, 2.0e7, 1.0e10, -1.2345678e300, 12345678.9, 0.5, 1.0e-4, 123.25, None, float("inf"), 9007199254740993.0]
+    values = [7.19e21, 2.0e7, 1.0e10, -1.2345678e300, 12345678.9, 0.5, 1.0e-4, 123.25, None, float("inf"), 9007199254740993.0, 2.0**-45, -(2.0**-44), 5e-324, 0.0, 1.25e-5]
     df = spark.createDataFrame([(v,) for v in values], "d double")
     got = [r.t for r in df.select(double_text(F.col("d")).alias("t")).collect()]
     assert got == ["7.19E21", "2.0E7", "1.0E10", "-1.2345678E300", "1.23456789E7", "0.5", "1.0E-4", "123.25", None,
-                   "Infinity", "9.007199254740992E15"]
+                   "Infinity", "9.007199254740992E15", "2.842170943040401E-14", "-5.684341886080802E-14",
+                   "5.0E-324", "0.0", "1.25E-5"]

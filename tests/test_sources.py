@@ -1,7 +1,6 @@
 import os
 import tempfile
 
-import pytest
 from pyspark.sql import types as T
 
 from spindle.sources import text as readers
@@ -24,30 +23,12 @@ def test_text_lines_keep_blank_lines(spark):
     assert [r.value for r in readers.scan_text_lines(spark, path).collect()] == ["one", "", "  ", "four"]
 
 
-def test_positional_csv(spark):
+def test_positional_fields_of_several_shards(spark):
     d = tempfile.mkdtemp()
-    path = _write(d, "t.csv", b'1,Trailing \n2,"A, B"\n3,x,extra\n')
-    rows = readers.scan_csv_positional(spark, path, TITLES).collect()
-    assert [(r.course_id, r.title) for r in rows] == [(1, "Trailing "), (2, '"A'), (3, "x")]
-
-
-def test_positional_csv_error_modes(spark):
-    d = tempfile.mkdtemp()
-    path = _write(d, "t.csv", b"1,ok\nbad,row\n5\n")
-    kept = readers.scan_csv_positional(spark, path, TITLES, on_error="drop").collect()
-    assert [(r.course_id, r.title) for r in kept] == [(1, "ok")]
-    with pytest.raises(Exception, match="malformed line"):
-        readers.scan_csv_positional(spark, path, TITLES).collect()
-
-
-def test_sharded_glob(spark):
-    d = tempfile.mkdtemp()
-    _write(d, "views-1.csv", b"1,10,2020-01-01\n")
-    _write(d, "views-2.csv", b"2,20,2020-01-02\n")
-    schema = T.StructType([T.StructField("user_id", T.IntegerType()),
-                           T.StructField("chapter_id", T.IntegerType())])
-    rows = readers.scan_csv_glob(spark, os.path.join(d, "views-*.csv"), schema).collect()
-    assert sorted((r.user_id, r.chapter_id) for r in rows) == [(1, 10), (2, 20)]
+    _write(d, "t-1.csv", b'1,Trailing \n2,"A, B"\n')
+    _write(d, "t-2.csv", b"3,x,extra\n")
+    rows = readers.scan_fields(spark, os.path.join(d, "t-*.csv"), TITLES).collect()
+    assert sorted(map(tuple, rows)) == [(1, "Trailing "), (2, '"A'), (3, "x")]
 
 
 def test_latin1_catalog(spark):
