@@ -17,14 +17,18 @@ JOBS = {
     name: getattr(module, name)
     for module, names in [
         (engagement, ["user_course_progress", "course_point_tiers", "course_ranking",
-                      "course_tier_breakdown", "chapter_drop_off"]),
+                      "course_tier_breakdown", "chapter_drop_off",
+                      "viewing_sessions", "course_transitions", "viewer_retention", "daily_unique_viewers"]),
         (ingest, ["ingest_view_shards"]),
-        (keywords, ["word_counts", "stopword_hits", "top_keywords", "approx_top_keywords"]),
+        (keywords, ["word_counts", "stopword_hits", "top_keywords", "approx_top_keywords",
+                      "word_collocations"]),
         (graph, ["node_degrees", "degree_extremes", "degree_histogram", "named_degrees",
                  "unnamed_nodes", "most_connected", "least_connected", "most_connected_clean",
-                 "least_connected_clean"]),
+                 "least_connected_clean",
+                      "triangle_counts", "core_numbers", "node_importance"]),
         (logs, ["parse_log_lines", "log_level_summary", "collect_dates_by_level",
-                "date_runs_by_level", "partition_profile"]),
+                "date_runs_by_level", "partition_profile",
+                      "log_templates"]),
         (records, ["parse_record_lines", "record_fragments", "fragment_totals",
                    "letter_totals_report", "pair_with_measure", "record_double_total",
                    "count_by_flag", "serialize_records", "fingerprint_records"]),
@@ -32,7 +36,8 @@ JOBS = {
                    "lookup_item_title", "kfold_splits", "holdout_splits",
                    "fold_item_similarity", "holdout_item_similarity", "similarity_holdout_error",
                    "ingest_ratings", "merge_latest_ratings", "item_rating_stats", "recommend_films",
-                   "predict_fold_ratings"]),
+                   "predict_fold_ratings",
+                      "update_item_similarity"]),
         (subtitles, ["parse_subtitle_cues"]),
         (streams, ["course_ranking_stream", "distinct_views_stream", "log_level_counts_stream",
                    "keyword_counts_stream", "ratings_upsert_stream"]),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spindle.functions.text import split_dropping_trailing
+from spindle.session import checkpoint_table
 
 LOG_SEPARATOR = ":"
 
@@ -110,3 +111,25 @@ def partition_profile(lines: DataFrame, key_partitions: int | None = None,
     return (profile(lines, "scan")
             .unionByName(profile(parsed.select("level", "date_text"), "project"))
             .unionByName(shuffled))
+
+
+def message_templates(lines: DataFrame, variants: int = 20) -> DataFrame:
+    """(template, n, first_line_id, last_line_id): kinds of messages, their changing words as ``*``.
+
+    Words with a digit change. So does a word in whose place more than ``variants`` different words
+    stand in lines that are otherwise equal. Lines are first reduced to different texts, which
+    are then compared by a digest of all their words but one.
+    """
+    words = F.transform(F.split("value", " ", -1), lambda w: F.when(w.rlike("[0-9]"), "*").otherwise(w))
+    kinds = checkpoint_table(lines.groupBy(words.alias("words")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("line_id").alias("first_line_id"), F.max("line_id").alias("last_line_id")),
+        "log_kinds")
+    places = kinds.select("words", F.posexplode("words").alias("place", "word")).withColumn("others", F.sha2(F.expr(
+        "array_join(transform(words, (w, i) -> if(i = place, '', w)), ' ')"), 256))
+    changing = places.groupBy("place", "others").agg(F.count(F.lit(1)).alias("different")).where(
+        F.col("different") > variants).select("place", "others")
+    starred = places.join(changing, ["place", "others"]).groupBy("words").agg(F.collect_set("place").alias("starred"))
+    template = F.expr("array_join(transform(words, (w, i) -> if(array_contains(starred, i), '*', w)), ' ')")
+    return kinds.join(starred, "words", "left").withColumn("starred", F.coalesce("starred", F.array().cast("array<int>"))).groupBy(
+        template.alias("template")).agg(F.sum("n").alias("n"), F.min("first_line_id").alias("first_line_id"),
+                                        F.max("last_line_id").alias("last_line_id"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spindle.functions.text import CLEAN_TEXT_PATTERN, has_visible_char, normalize_text
+from spindle.session import checkpoint_table
 
 
 def tokenize(lines: DataFrame, column: str = "value",
@@ -63,3 +64,23 @@ def approx_top_words(words: DataFrame, k: int = 10, tracked: int = 20_000) -> Da
     top = merged.select(F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(k)).alias("top"))
     return (top.select(F.explode("top").alias("t"))
             .select(F.col("t.item").alias("word"), F.col("t.count").cast("long").alias("n")))
+
+
+def collocations(lines: DataFrame, stopwords: DataFrame, column: str = "value") -> DataFrame:
+    """(word1, word2, n, lift) of words that follow each other within a line.
+
+    Pairs with a stop word are left out. ``lift`` tells how many times more often a pair
+    occurs than its words would meet by chance.
+    """
+    words = F.filter(F.split(normalize_text(F.col(column)), " ", -1), has_visible_char)
+    pairs = lines.select(words.alias("words")).where(F.size("words") > 1).select(F.expr(
+        "inline(transform(sequence(1, size(words) - 1), i -> struct(words[i - 1] as word1, words[i] as word2)))"))
+    stop = _stop_list(stopwords)
+    for side in ("word1", "word2"):
+        pairs = pairs.join(stop.withColumnRenamed("word", side), side, "left_anti")
+    counts = checkpoint_table(pairs.groupBy("word1", "word2").agg(F.count(F.lit(1)).alias("n")), "word_pairs")
+    first = counts.groupBy("word1").agg(F.sum("n").alias("first"))
+    second = counts.groupBy("word2").agg(F.sum("n").alias("second"))
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    return counts.join(first, "word1").join(second, "word2").select(
+        "word1", "word2", "n", (F.col("n") * F.lit(float(total)) / (F.col("first") * F.col("second"))).alias("lift"))

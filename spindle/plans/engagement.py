@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindle.operators import engagement as eng
-from spindle.session import fresh_path, write_parquet
+from spindle.operators import viewers
+from spindle.session import checkpoint_table, fresh_path, write_parquet
 from spindle.sources.tables import SCHEMAS, read_table
 from spindle.sources.text import scan_fields
 
@@ -59,3 +60,24 @@ def course_tier_breakdown(spark: SparkSession, base: str) -> DataFrame:
     """Viewers of each course per completion tier, with the course title."""
     return eng.tier_breakdown(user_course_progress(spark, base),
                               read_table(spark, base, "course_titles"))
+
+
+def viewing_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Each viewer's sittings: when they began and ended and how much was watched."""
+    return viewers.sessions(read_table(spark, base, "chapter_views"))
+
+
+def course_transitions(spark: SparkSession, base: str) -> DataFrame:
+    """Which course viewers start after each course."""
+    return viewers.course_transitions(read_table(spark, base, "chapter_views"), read_table(spark, base, "course_chapters"))
+
+
+def viewer_retention(spark: SparkSession, base: str) -> DataFrame:
+    """Share of the viewers who joined in a month that still watch in later months."""
+    return viewers.retention(read_table(spark, base, "chapter_views"))
+
+
+def daily_unique_viewers(spark: SparkSession, base: str) -> DataFrame:
+    """About how many viewers were active per day, week and four weeks, from one written summary per day."""
+    return viewers.active_viewers(checkpoint_table(
+        viewers.daily_summaries(read_table(spark, base, "chapter_views")), "daily_viewers"))

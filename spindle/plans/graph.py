@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spindle.operators import graph
+from spindle.operators import graph, network
 from spindle.sources.tables import read_table
 from spindle.sources.text import scan_quoted_names, scan_text_lines
 
@@ -78,3 +78,21 @@ def degrees_of_separation(spark: SparkSession, lines: str, names: str, start: st
     one_name = scan_quoted_names(spark, names).where(F.col("name").isNotNull()).groupBy("id").agg(
         F.min("name").alias("name"))
     return found.join(one_name, "id", "left").select("id", "steps", "name")
+
+
+def triangle_counts(spark: SparkSession, base: str) -> DataFrame:
+    """How closely each character's companions are linked among themselves."""
+    return network.triangle_counts(read_table(spark, base, "appearance_lines"))
+
+
+def core_numbers(spark: SparkSession, base: str) -> DataFrame:
+    """How deep each character sits in the tightly linked core of the graph."""
+    return network.core_numbers(read_table(spark, base, "appearance_lines"))
+
+
+def node_importance(spark: SparkSession, base: str) -> DataFrame:
+    """Importance of every character with its smallest name, if it has one."""
+    names = read_table(spark, base, "character_names").where("name is not null").groupBy("id").agg(
+        F.min("name").alias("name"))
+    return network.importance(read_table(spark, base, "appearance_lines")).join(names, "id", "left").select(
+        "id", "score", "name")

@@ -35,3 +35,8 @@ def top_keywords(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
 def approx_top_keywords(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """About the ``k`` most frequent non-stop words with approximate counts, in bounded memory."""
     return text.approx_top_words(_content_words(spark, base), k)
+
+
+def word_collocations(spark: SparkSession, base: str) -> DataFrame:
+    """Words that follow each other in subtitles, with how far beyond chance they do."""
+    return text.collocations(read_table(spark, base, "text_lines"), read_table(spark, base, "stop_words"))

@@ -43,3 +43,8 @@ def date_runs_by_level(spark: SparkSession, base: str) -> DataFrame:
 def partition_profile(spark: SparkSession, base: str) -> DataFrame:
     """Rows per physical partition after the scan, a projection and a shuffle on level."""
     return logs.partition_profile(read_table(spark, base, "log_lines"))
+
+
+def log_templates(spark: SparkSession, base: str) -> DataFrame:
+    """Kinds of log messages with their changing words blanked out, to find frequent and rare ones."""
+    return logs.message_templates(read_table(spark, base, "log_lines"))

@@ -23,6 +23,8 @@ RATING_COLUMNS = ["line_no", "user_id", "item_id", "rating", "rated_at"]
 # The film the single-film lookups are about.
 QUERY_ITEM = 252
 FOLDS = 5
+# Ratings from 2026-12-01 00:00 UTC on are the new ones of a similarity update.
+NEW_SINCE = 1_796_083_200
 # Per-user holdouts: set name -> (first, last) rank of a user's lines held out.
 HOLDOUTS = {"a": (1, 10), "b": (11, 20)}
 # Most lines one holdout test set may take.
@@ -47,6 +49,29 @@ def item_similarity(spark: SparkSession, base: str, target: str | None = None,
     return spark.read.schema(pairs.schema).parquet(target)
 
 
+def update_item_similarity(spark: SparkSession, base: str, since: int = NEW_SINCE, target: str | None = None) -> DataFrame:
+    """Film similarities before and after the ratings since a time (Unix seconds) came in.
+
+    The sums behind the scores of all earlier ratings are written to ``target``. The update only pairs the
+    new ratings with their users' others and adds to the written sums. Returns ``item1, item2,
+    old_score, old_num_pairs, score, num_pairs``.
+    """
+    keys, sums = ["item1", "item2"], ["sxy", "sxx", "syy", "cnt"]
+    lines = _ratings(spark, base)
+    is_new = F.coalesce(F.col("rated_at") >= since, F.lit(False))
+    old, new = lines.where(~is_new), lines.where(is_new)
+    moments = sim.co_rating_moments(old)
+    stored = spark.read.schema(moments.schema).parquet(
+        write_parquet(moments, target or fresh_path(spark, "similarity_sums")))
+    added = sim.sum_moments(sim.co_ratings_with_new(old, new), keys)
+    # a pair stands once in either table; a sum over no ratings stays null
+    both = stored.withColumn("old", F.lit(True)).unionByName(added.withColumn("old", F.lit(False))).groupBy(*keys).agg(
+        *(F.sum(c).alias(c) for c in sums), *(F.max(F.when(F.col("old"), F.col(c))).alias(f"old_{c}") for c in sums))
+    score = lambda prefix: sim.cosine(*(F.col(prefix + c) for c in sums[:3]))
+    return both.select(*keys, score("old_").alias("old_score"), F.coalesce("old_cnt", F.lit(0)).alias("old_num_pairs"),
+                       score("").alias("score"), F.col("cnt").alias("num_pairs"))
+
+
 def similar_items(spark: SparkSession, base: str, item_id: int = QUERY_ITEM,
                   k: int = sim.NEIGHBORS, score_above: float = sim.SCORE_ABOVE,
                   pairs_above: float = sim.PAIRS_ABOVE) -> DataFrame:
