@@ -27,7 +27,6 @@ from spindle.llm.words import find_words, mix, shingle_hashes, slices
 from spindle.session import checkpoint_table
 
 SLOT_BITS = 18
-PARTS = 16
 
 
 def _slots(hashes: np.ndarray) -> np.ndarray:
@@ -75,6 +74,20 @@ def _lists(values: np.ndarray, first: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(values))
 
 
+def parities(hashes: np.ndarray, owner: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each set, one bit per shingle slot that says whether the slot holds an odd number.
+
+    Two sets differ in at least as many shingles as their bits differ. A set of ``n`` shingles has
+    between ``n`` and ``2 * n`` bits, in a power of two of 64-bit words. Returns all words and where each set's begin.
+    """
+    words = 1 << np.ceil(np.log2(np.maximum(n / 64, 1))).astype(np.int64)
+    first = np.append(0, np.cumsum(words))
+    bits = np.zeros(first[-1], np.uint64)
+    at = first[owner] + ((hashes >> np.uint64(6)).astype(np.int64) & (words[owner] - 1))
+    np.bitwise_xor.at(bits, at, np.uint64(1) << (hashes & np.uint64(63)))
+    return bits, first
+
+
 def _profiles(size: int, percent: int, frequency: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -84,15 +97,14 @@ def _profiles(size: int, percent: int, frequency: np.ndarray):
                 owner = np.repeat(np.arange(len(n)), n)
                 prefix = np.where(n > 0, n - -(-percent * n // 100) + 1, 0)
                 near = np.arange(len(hashes)) - first[owner] < prefix[owner]
-                parts = np.bincount(owner * PARTS + (hashes >> np.uint64(60)).astype(np.int64),
-                                    minlength=len(n) * PARTS).astype(np.int32)
+                bits, words = parities(hashes, owner, n)
                 sums = [np.append(np.uint64(0), np.cumsum(mix(hashes + np.uint64(salt)))) for salt in (1, 2)]
                 yield pa.RecordBatch.from_arrays([
                     part.column("doc_id"), pa.array(n),
                     *(pa.array((s[first[1:]] - s[first[:-1]]).view(np.int64)) for s in sums),
                     _lists(hashes[near].view(np.int64), np.append(0, np.cumsum(prefix))),
-                    _lists(parts, np.arange(len(n) + 1) * PARTS),
-                ], ["doc_id", "size", "set_a", "set_b", "prefix", "parts"])
+                    _lists(bits.view(np.int64), words),
+                ], ["doc_id", "size", "set_a", "set_b", "prefix", "parity"])
     return run
 
 
@@ -109,15 +121,17 @@ def _full_sets(size: int):
 def verified_links(pairs: DataFrame, docs: DataFrame, profiles: DataFrame, size: int, percent: int) -> DataFrame:
     """Those candidate ``pairs`` (``a, b``) whose full shingle sets reach the threshold.
 
-    The suffix filter comes first: hash ranges cut both sets into parts, and the
-    overlap cannot exceed the sum of the smaller parts.
+    The suffix filter comes first: the parity bits of the two sets show how many shingles
+    they differ in at least. The longer row of bits is folded onto the shorter.
     """
     side = lambda df, id_name, *names: df.select(
         F.col("doc_id").alias(id_name), *(F.col(n).alias(f"{n}_{id_name}") for n in names))
-    most = "aggregate(zip_with(parts_a, parts_b, (x, y) -> least(x, y)), 0, (s, x) -> s + x)"
+    word = lambda x, y: f"if(size({x}) > size({y}), {x}[i] ^ {x}[i + size({y})], {x}[i])"
+    apart = ("aggregate(sequence(0, least(size(parity_a), size(parity_b)) - 1), 0, (n, i) -> "
+             f"n + bit_count({word('parity_a', 'parity_b')} ^ {word('parity_b', 'parity_a')}))")
     pairs = checkpoint_table(
-        pairs.join(side(profiles, "a", "size", "parts"), "a").join(side(profiles, "b", "size", "parts"), "b")
-        .where(f"{most} * {100 + percent}L >= {percent}L * (size_a + size_b)")
+        pairs.join(side(profiles, "a", "size", "parity"), "a").join(side(profiles, "b", "size", "parity"), "b")
+        .where(f"{apart} * {100 + percent}L <= {100 - percent}L * (size_a + size_b)")
         .select("a", "b", "size_a", "size_b").distinct(), "candidates")
     needed = checkpoint_table(
         pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared")
@@ -144,15 +158,18 @@ def group_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFram
     docs = id_and_text(docs)
     profiles = checkpoint_table(docs.mapInArrow(
         _profiles(size, percent, shingle_frequencies(docs, size)),
-        "doc_id long, size long, set_a long, set_b long, prefix array<long>, parts array<int>"), "profiles")
+        "doc_id long, size long, set_a long, set_b long, prefix array<long>, parity array<long>"), "profiles")
     known = profiles.where("doc_id is not null and size > 0")
-    earliest = known.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("b"))
+    # written before they are joined, so that Spark can split the rows of a very common set or shingle
+    earliest = checkpoint_table(known.groupBy("set_a", "set_b").agg(
+        F.min("doc_id").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "repeated_sets")
     copies = checkpoint_table(known.select("set_a", "set_b", F.col("doc_id").alias("a"))
-                              .join(earliest, ["set_a", "set_b"]).where("a <> b").select("a", "b"), "copies")
+                              .join(earliest, ["set_a", "set_b"]).where("a <> b"), "copies")
 
-    entries = known.join(copies.select(F.col("a").alias("doc_id")), "doc_id", "left_anti").select(
+    entries = known.join(copies.withColumnRenamed("a", "doc_id"), ["doc_id", "set_a", "set_b"], "left_anti").select(
         "doc_id", "size", F.posexplode("prefix").alias("place", "shingle"))
-    common = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("shingle")
+    common = checkpoint_table(entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("shingle"),
+                              "common_shingles")
     index = checkpoint_table(entries.join(common, "shingle"), "prefix_index")
 
     # the member with the fewest rarer shingles of its own is the most typical one
@@ -177,7 +194,7 @@ def group_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFram
     rest = (mixed.join(outside, "shingle")
             .where("component_id <> other.component_id and (component_id = main or doc_id < other.id)")
             .where(reach).select(*pair).distinct())
-    links = links.union(verified_links(rest, docs, profiles, size, percent)).union(copies)
+    links = links.union(verified_links(rest, docs, profiles, size, percent)).union(copies.select("a", "b"))
     return profiles.select("doc_id", F.col("size").alias("n_shingles")).join(
         connected(links), "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
 

@@ -2,10 +2,11 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from spindle.llm.components import connected
-from spindle.llm.similarity_join import group_similar
+from spindle.llm.similarity_join import group_similar, parities
 
 SCHEMA = "doc_id long, text string, size string, component_id int"
 
@@ -53,6 +54,25 @@ def test_matches_all_pairs(spark, size, percent):
     assert {tuple(r) for r in got} == expected(rows, size, percent)
 
 
+def test_parities_never_overstate_a_difference():
+    rng = np.random.default_rng(6)
+    for size in (1, 60, 64, 65, 700, 5000):
+        a = rng.integers(0, 2**64, size, np.uint64)
+        b = np.append(a[size // 5:], rng.integers(0, 2**64, size // 8, np.uint64))
+        rows = [parities(x, np.zeros(len(x), int), np.array([len(x)]))[0] for x in (a, b)]
+        least = min(map(len, rows))
+        folded = [r if len(r) == least else r[:least] ^ r[least:] for r in rows]
+        assert np.bitwise_count(folded[0] ^ folded[1]).sum() <= len(np.setxor1d(a, b))
+
+
+def test_one_id_on_two_texts_keeps_both_texts_links(spark):
+    # made-up rows: document 9 has a copy of text 1 and a near copy of text 2
+    one, two = (" ".join(f"{c}{i}" for i in range(60)) for c in "ab")
+    rows = [(1, one), (2, two), (9, one), (9, two + " more")]
+    got = group_similar(spark.createDataFrame([(*r, "", 0) for r in rows], SCHEMA)).collect()
+    assert {r.component_id for r in got} == {1}
+
+
 def test_chain_and_star_components(spark):
     chain = [(i, i + 1) for i in range(100, 140)] + [(500, i) for i in range(501, 560)] + [(7, 7)]
     got = dict(map(tuple, connected(spark.createDataFrame(chain, "a long, b long")).collect()))
