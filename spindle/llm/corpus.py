@@ -32,3 +32,16 @@ def integer_vectors(vectors: DataFrame, scale: int, *columns: str) -> DataFrame:
     return vectors.where(usable).select(
         F.col("vec_id").cast("long").alias("vec_id"),
         F.expr(f"transform(embedding, x -> floor({scale}D * double(x)))").alias("vector"), *columns)
+
+
+def without_rows(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose ``doc_id`` and ``text_key`` are in ``found``; see ``id_and_text``.
+
+    ``docs`` may have columns of any name.
+    """
+    row = F.struct(*(F.col(c) for c in docs.columns))
+    keyed = docs.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("key"),
+                        row.alias("row"))
+    drop = found.select(F.col("doc_id").alias("found_id"), F.col("text_key").alias("found_key")).distinct()
+    return keyed.join(drop, F.col("id").eqNullSafe(F.col("found_id")) & (F.col("key") == F.col("found_key")),
+                      "left_anti").select("row.*")
