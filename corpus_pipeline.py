@@ -3,8 +3,8 @@
 Each stage takes what the one before it kept, applies one operator of
 ``spindle.llm`` and is written as Parquet before the next one reads it, so a lost
 executor costs part of one stage. All but the last return the columns of
-``documents``. Stages accept nulls, empty texts and repeated rows: what an
-operator cannot judge stays in.
+``documents``. Stages accept nulls, empty texts, repeated rows and further columns
+of any name: what an operator cannot judge stays in.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spindle.llm.corpus import read_corpus
+from spindle.llm.corpus import each_once, read_corpus, without_rows
 from spindle.llm.decontaminate import without_leaks
 from spindle.llm.language import document_evidence, identify, learn_languages
 from spindle.llm.packing import pack
@@ -28,16 +28,15 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     row = F.xxhash64("doc_id", F.coalesce("text", F.lit("")))
     languages, model = learn_languages(docs)
     found = identify(document_evidence(docs.withColumn("doc_id", row)), languages, model)
-    rejected = checkpoint_table(
-        found.where(F.col("confidence") < LEAST_CONFIDENCE).select(F.col("id").alias("_row")).distinct(), "rejected")
-    return docs.join(rejected, row == F.col("_row"), "left_anti")
+    rejected = checkpoint_table(found.where(F.col("confidence") < LEAST_CONFIDENCE).select("id"), "rejected")
+    return without_rows(docs, rejected, [row])
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest ``doc_id`` of each group of near duplicates."""
-    surplus = checkpoint_table(group_similar(docs).where("component_id <> doc_id").select(
-        F.col("doc_id").alias("_id")).distinct(), "surplus")
-    return docs.join(surplus, F.col("doc_id") == F.col("_id"), "left_anti")
+    """Keep the document with the smallest ``doc_id`` of each group of near duplicates, and one of each repeated row."""
+    docs = each_once(docs)
+    surplus = checkpoint_table(group_similar(docs).where("component_id <> doc_id").select("doc_id"), "surplus")
+    return without_rows(docs, surplus, [F.col("doc_id").cast("long")])
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

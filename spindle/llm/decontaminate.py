@@ -192,7 +192,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = THRESHO
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` without the documents that contain a benchmark item."""
-    return without_rows(docs, find_leaks(docs, benchmark, threshold))
+    return without_rows(docs, find_leaks(docs, benchmark, threshold).select("doc_id", "text_key"))
 
 
 def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:

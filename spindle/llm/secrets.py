@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spindle.llm.corpus import read_corpus
+from spindle.llm.corpus import match_rows, read_corpus
 from spindle.session import checkpoint_table
 
 EXAMPLE_OWNERS = 3
+EXAMPLE_REPOSITORIES = 100
 MASK = "[secret]"
 # kind: (pattern, capture group of the value, least length of the value, repeats of the last class that takes,
 # a character class or string that every such match needs and most texts lack)
@@ -61,13 +62,16 @@ def find_pattern(text: Column, number: int, kind: str) -> Column:
 
 
 def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id",
-                 example_owners: int = EXAMPLE_OWNERS) -> DataFrame:
+                 example_owners: int = EXAMPLE_OWNERS, example_repositories: int = EXAMPLE_REPOSITORIES) -> DataFrame:
     """Credentials of every document, each judged ``live`` or ``example``.
 
+    A value is an example if many owners hold it, or if it stands in very many repositories, even
+    of one owner.
+
     ``owner`` and ``repository`` name the columns that say where a document
     comes from; null counts as one owner of its own. Returns ``doc_id, text_key,
     spans`` per input row, ``spans`` being an array of ``start, kind_no, end, kind,
-    live`` in text order (code points, end exclusive). A null or empty text has
+    live, owners, repositories`` in text order (code points, end exclusive). A null or empty text has
     none. ``text_key`` tells rows with one ``doc_id`` and different texts apart.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -78,14 +82,17 @@ def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
         F.concat(*(find_pattern(text, i, kind) for i, kind in enumerate(PATTERNS))).alias("spans")), "candidates")
     each = found.select("doc_id", "text_key", "owner", "repository", F.explode("spans").alias("span")).withColumn(
         "hash", F.sha2("span.value", 256))
-    held = (each.groupBy("hash", "owner", "repository").agg(F.lit(1).alias("one"))
+    # written before it is joined, so that Spark can split the rows of a very common value
+    held = checkpoint_table(each.groupBy("hash", "owner", "repository").agg(F.lit(1).alias("one"))
             .groupBy("hash", "owner").agg(F.count("one").alias("repositories"))
-            .groupBy("hash").agg(F.count("owner").alias("owners"), F.sum("repositories").alias("repositories")))
-    judged = (each.join(held, "hash").withColumn("live", F.col("owners") < example_owners)
+            .groupBy("hash").agg(F.count("owner").alias("owners"), F.sum("repositories").alias("repositories")), "owners")
+    judged = (each.join(held, "hash").withColumn("live", (F.col("owners") < example_owners) & (
+        F.col("repositories") < example_repositories))
               .where("live or span.kind <> 'opaque'")
               .groupBy("doc_id", "text_key")
               .agg(F.sort_array(F.collect_set(F.struct(
-                  "span.start", "span.kind_no", "span.end", "span.kind", "live"))).alias("spans")))
+                  "span.start", "span.kind_no", "span.end", "span.kind", "live", "owners",
+                  "repositories"))).alias("spans")))
     return found.select("doc_id", "text_key").join(
         judged.withColumnsRenamed({"doc_id": "id", "text_key": "key"}),
         F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")), "left").select(
@@ -93,12 +100,12 @@ def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
 
 
 def mask_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id",
-                 example_owners: int = EXAMPLE_OWNERS) -> DataFrame:
+                 example_owners: int = EXAMPLE_OWNERS, example_repositories: int = EXAMPLE_REPOSITORIES) -> DataFrame:
     """``docs`` with live-looking credentials masked; other columns and clean texts stay as they are."""
-    live = (find_secrets(docs, owner, repository, example_owners)
-            .select("doc_id", "text_key", F.filter("spans", lambda s: s["live"]).alias("_live"))
-            .where(F.size("_live") > 0).distinct())
-    text, none = F.col("text"), F.lit("")
+    live = (find_secrets(docs, owner, repository, example_owners, example_repositories)
+            .select("doc_id", "text_key", F.filter("spans", lambda s: s["live"]).alias("live"))
+            .where(F.size("live") > 0).distinct())
+    text, none = F.col("row.text"), F.lit("")
 
     def add(state: Column, span: Column) -> Column:
         gap = F.substring(text, state["at"] + 1, span["start"] - state["at"])
@@ -106,12 +113,10 @@ def mask_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
         return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.concat(
             state["text"], F.when(inside, none).otherwise(F.concat(gap, F.lit(MASK)))).alias("text"))
 
-    masked = F.aggregate("_live", F.struct(F.lit(0).alias("at"), none.alias("text")), add,
+    masked = F.aggregate("live", F.struct(F.lit(0).alias("at"), none.alias("text")), add,
                          lambda s: F.concat(s["text"], F.substring(text, s["at"] + 1, F.length(text))))
-    key = F.xxhash64(F.coalesce(text, none))
-    joined = docs.join(live.withColumnsRenamed({"doc_id": "_id", "text_key": "_key"}),
-                       F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (key == F.col("_key")), "left")
-    return joined.withColumn("text", F.when(F.col("_live").isNull(), text).otherwise(masked)).select(docs.columns)
+    return match_rows(docs, live, "left").withColumn("row", F.when(F.col("live").isNull(), F.col("row")).otherwise(
+        F.col("row").withField("text", masked))).select("row.*")
 
 
 def secret_spans(spark: SparkSession, base: str) -> DataFrame:

@@ -17,13 +17,16 @@ def test_stages_take_effect(spark, tmp_path):
              (103, text("x", 40) + " token = 'Zq9Zq9Zq9Zq9Zq9'", "x", "s3", 1),
              (104, "12 34 !!", "x", "s1", 1), (105, "", "x", "s1", 1), (106, None, None, None, None),
              (107, text("y", 30000), "y", "s4", 1)]
-    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    clashing = ["_id", "_row", "_key", "_live", "row", "key0", "found0", "live"]
+    schema = "doc_id long, text string, lang string, source string, n_chars long" + "".join(f", {c} int" for c in clashing)
+    rows = [(*r, *range(len(clashing))) for r in rows] * 2  # loaded twice
     spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, str(tmp_path))
-        assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
+        assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars", *clashing]
+    assert docs.count() == docs.select("doc_id").distinct().count()
     left = {r.doc_id: r for r in docs.collect()}
     assert set(left) == {*range(40), 103, 107}
     assert "[secret]" in left[103].text and "Zq9" not in left[103].text
