@@ -1,8 +1,9 @@
 """Licence notices in documents, by similarity to known notice texts.
 
-Every line, and every paragraph where blank lines separate them, is normalised
-to lower-case words and compared with the notices by the Dice coefficient of
-word bigrams. Two texts can only reach a threshold if their sizes are close, so
+Every line, every sentence (also one that runs over several lines) and every
+paragraph is normalised to lower-case words and compared with the notices by the Dice
+coefficient of word bigrams. Where it is like the notices of several licences, the most
+similar one counts. Two texts can only reach a threshold if their sizes are close, so
 each notice is listed under all sizes it could match and a block only meets the
 notices of its own size.
 """
@@ -18,9 +19,11 @@ from pyspark.sql import functions as F
 from spindle.llm.corpus import id_and_text, read_corpus
 
 THRESHOLD = 0.8
-# short notices by which texts state their licence, by SPDX identifier
+# notices, file headers and opening sentences of full texts by which a licence is recognised, by SPDX identifier
 NOTICES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0.",
+                   "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except "
+                   "in compliance with the License."],
     "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are "
                      "permitted provided that the following conditions are met:",
                      "Use of this source code is governed by a BSD-style license."],
@@ -30,9 +33,22 @@ NOTICES = {
                      "International License.", "Licensed under CC BY-NC 4.0."],
     "CC0-1.0": ["To the extent possible under law, the author has waived all copyright and related rights to "
                 "this work."],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
-    "MIT": ["Released under the MIT License.", "Licensed under the MIT License."],
+    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2.",
+                "This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
+                "General Public License as published by the Free Software Foundation; either version 2 of the "
+                "License, or (at your option) any later version."],
+    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.",
+                "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                "General Public License as published by the Free Software Foundation, either version 3 of the "
+                "License, or (at your option) any later version."],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."],
+    "MIT": ["Released under the MIT License.", "Licensed under the MIT License.",
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+            "associated documentation files (the \"Software\"), to deal in the Software without restriction, "
+            "including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, "
+            "and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, "
+            "subject to the following conditions:"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
 }
 
@@ -57,13 +73,13 @@ def scan_licences(docs: DataFrame, notices: Mapping[str, list[str]] = NOTICES,
     """Licences stated in each document.
 
     Returns ``doc_id, licence, similarity, n_notices, notice``: the best similarity,
-    the number of lines or paragraphs that state the licence and the first of them in text
+    the number of lines, sentences or paragraphs that state the licence and the first of them in text
     order of its best similarity. Documents without a notice, null and empty texts have no row.
-    ``notices`` is a short list that goes to every task.
+    Word pairs that a text repeats count each time. ``notices`` is a short list that goes to every task.
     """
     table = notice_table(docs.sparkSession, notices, threshold)
-    blocks = F.when(F.col("text").rlike(r"\n\s*\n"),
-                    F.array_union(F.split("text", "\n"), F.split("text", r"\n\s*\n"))).otherwise(F.split("text", "\n"))
+    lines = F.array_union(F.split("text", "\n"), F.split("text", r"(?<=[.!?])\s+"))
+    blocks = F.when(F.col("text").rlike(r"\n\s*\n"), F.array_union(lines, F.split("text", r"\n\s*\n"))).otherwise(lines)
     words = F.split(F.trim(F.regexp_replace(F.lower("block"), r"[^\p{L}\p{N}]+", " ")), " ")
     near = (id_and_text(docs).select("doc_id", F.explode(blocks).alias("block")).withColumn("words", words)
             .join(F.broadcast(table), F.size("words") - 1 == F.col("size")))
@@ -71,7 +87,8 @@ def scan_licences(docs: DataFrame, notices: Mapping[str, list[str]] = NOTICES,
                        lambda a, b: F.concat(a, F.lit(" "), b))
     shared = F.size(F.array_intersect(pairs, "notice"))
     scored = near.withColumn("similarity", 2.0 * shared / (F.col("size") + F.size("notice"))).where(
-        F.col("similarity") >= threshold)
+        F.col("similarity") >= threshold).groupBy("doc_id", "block").agg(
+        F.max(F.struct("similarity", "licence")).alias("best")).select("doc_id", "block", "best.*")
     return scored.groupBy("doc_id", "licence").agg(
         F.max("similarity").alias("similarity"), F.count_distinct("block").alias("n_notices"),
         F.min_by("block", F.struct(-F.col("similarity"), F.col("block"))).alias("notice"))
