@@ -38,7 +38,7 @@ JOBS = {
                    "ingest_ratings", "merge_latest_ratings", "item_rating_stats", "recommend_films",
                    "predict_fold_ratings",
                       "update_item_similarity"]),
-        (subtitles, ["parse_subtitle_cues"]),
+        (subtitles, ["parse_subtitle_cues", "search_subtitles"]),
         (streams, ["course_ranking_stream", "distinct_views_stream", "log_level_counts_stream",
                    "keyword_counts_stream", "ratings_upsert_stream"]),
     ]

@@ -18,7 +18,18 @@ def _milliseconds(first_group: int) -> Column:
 
 
 def cues(lines: DataFrame, slices: int | None = None) -> DataFrame:
-    """One row per time line: ``line_id, cue_no, start_ms, end_ms, n_lines, text``.
+    """One row per time line: ``line_id, cue_no, start_ms, end_ms, n_lines, text``; see ``cue_lines``."""
+    return cue_lines(lines, slices).select(
+        "line_id", "cue_no", "start_ms", "end_ms", F.size("lines").alias("n_lines"), cue_text().alias("text"))
+
+
+def cue_text() -> Column:
+    """The lines of a cue as one text."""
+    return F.array_join("lines", "\n")
+
+
+def cue_lines(lines: DataFrame, slices: int | None = None) -> DataFrame:
+    """One row per time line: ``line_id, cue_no, start_ms, end_ms, lines``.
 
     ``lines`` holds (line_id, value) with unique ids in file order. A cue's text
     is the lines after its time line up to the next empty or time line;
@@ -50,5 +61,4 @@ def cues(lines: DataFrame, slices: int | None = None) -> DataFrame:
     spoken = F.when(~opens, F.struct("line_id", F.coalesce("value", F.lit("")).alias("value")))
     grouped = in_cue.groupBy(F.col("_cue.line_id").alias("line_id")).agg(
         F.max(head).alias("_head"), F.array_sort(F.collect_list(spoken)).alias("_text"))
-    return grouped.select("line_id", "_head.*", F.size("_text").alias("n_lines"),
-                          F.array_join("_text.value", "\n").alias("text"))
+    return grouped.select("line_id", "_head.*", F.col("_text.value").alias("lines"))
