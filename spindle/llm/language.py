@@ -156,14 +156,15 @@ def identify(texts: DataFrame, languages: list[str], model: np.ndarray) -> DataF
     totals = np.array(_spread(scored, [], k).first().counts or [0.0] * k) + SMOOTHING / k
     corpus = F.array(*map(F.lit, (totals / totals.sum()).tolist()))
     domains = _spread(scored, ["domain"], k).select("domain", _blend("counts", corpus).alias("of_domain"))
-    hosts = _spread(scored, ["domain", "host"], k).join(domains, "domain").select(
-        "domain", "host", _blend("counts", "of_domain").alias("prior"))
+    # written before it is joined, so that Spark can split the rows of a very common host
+    hosts = checkpoint_table(_spread(scored, ["domain", "host"], k).join(domains, "domain").select(
+        "domain", "host", _blend("counts", "of_domain").alias("prior")), "hosts")
     fused = scored.join(hosts, ["domain", "host"])
     evidence = F.zip_with("likelihood", "prior", lambda a, p: a + F.log(p))
     for name in ("declared", "suffix"):
         # P(value | language) up to a factor that is the same for all languages
-        seen = _spread(scored, [name], k).select(
-            name, F.zip_with(_blend("counts", corpus), corpus, lambda p, c: F.log(p / c)).alias(f"by_{name}"))
+        seen = checkpoint_table(_spread(scored, [name], k).select(
+            name, F.zip_with(_blend("counts", corpus), corpus, lambda p, c: F.log(p / c)).alias(f"by_{name}")), name)
         fused = fused.join(seen, name)
         evidence = F.zip_with(evidence, f"by_{name}", lambda a, b: a + b)
     fused = fused.withColumn("evidence", evidence).withColumn("most", F.array_max("evidence"))

@@ -108,11 +108,14 @@ def repeated_windows(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     seeds = checkpoint_table(docs.mapInArrow(
         _contexts(min_words),
         "seed long, context long, doc_id long, text_key long, start int, windows int"), "seeds")
-    common = seeds.groupBy("seed").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    shared = checkpoint_table(
-        seeds.join(common.where("low < high").select("seed"), "seed"), "shared_seeds")
-    owners = shared.groupBy("seed", "context").agg(F.min("doc_id").alias("earliest"))
-    varied = owners.groupBy("seed").agg(F.count(F.lit(1)).alias("contexts")).where("contexts > 1")
+    # what is summed up per key is written before it is joined, so that Spark can split the rows of a very common key
+    common = checkpoint_table(
+        seeds.groupBy("seed").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+        .where("low < high").select("seed"), "common_seeds")
+    shared = checkpoint_table(seeds.join(common, "seed"), "shared_seeds")
+    owners = checkpoint_table(shared.groupBy("seed", "context").agg(F.min("doc_id").alias("earliest")), "owners")
+    varied = checkpoint_table(
+        owners.groupBy("seed").agg(F.count(F.lit(1)).alias("contexts")).where("contexts > 1"), "varied_seeds")
     judged = checkpoint_table(
         shared.join(owners, ["seed", "context"]).join(varied, "seed", "left")
         .where("earliest < doc_id or contexts > 1"), "judged_seeds")
@@ -124,7 +127,9 @@ def repeated_windows(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         docs.join(edges, ["doc_id", "text_key"]).mapInArrow(
             _single_windows(min_words),
             "seed long, window long, doc_id long, text_key long, start int"), "windows")
-    first = windows.groupBy("seed", "window").agg(F.min("doc_id").alias("earliest"))
+    first = checkpoint_table(
+        windows.groupBy("seed", "window").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
+        .where("earliest < latest").drop("latest"), "first_windows")
     partly = (windows.join(first, ["seed", "window"]).where("earliest < doc_id")
               .select("doc_id", "text_key", "start", F.lit(1).alias("windows")))
     return whole.unionByName(partly)
