@@ -20,9 +20,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindle.llm.corpus import id_and_text, read_corpus
+from spindle.session import checkpoint_table
 
 THRESHOLD = 0.8
-STRIDE = 512  # word pairs looked at together
+STRIDE = 512  # words to a part of a text, unless a notice is longer
 # notices, file headers and opening sentences of full texts by which a licence is recognised, by SPDX identifier
 NOTICES = {
     "AGPL-3.0": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
@@ -99,8 +100,26 @@ def telling_pairs(pairs: list[str], threshold: float) -> list[str]:
     return sorted(pairs, key=lambda pair: (-len(pair), pair))[:len(pairs) - fewest_shared + 1]
 
 
+def _strings(values: list[str]) -> Column:
+    return F.array(*map(F.lit, values)).cast("array<string>")
+
+
+def _telling(notices: Mapping[str, list[str]], threshold: float) -> Column:
+    return _strings(sorted({pair for texts in notices.values() for text in texts
+                            for pair in telling_pairs(word_pairs(text), threshold)}))
+
+
+def _once(value: Column, name: str) -> Column:
+    """``value`` as a column that later filters and lambdas do not work out again."""
+    return F.explode(F.array(value)).alias(name)
+
+
+def _plain(text: str) -> Column:
+    return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
+
+
 def _words(text: str) -> Column:
-    return F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
+    return F.split(_plain(text), " ")
 
 
 def _pairs(words: Column | str) -> Column:
@@ -129,22 +148,20 @@ def _runs(docs: DataFrame, notices: Mapping[str, list[str]], threshold: float) -
     where a shared word pair puts the beginning of the notice.
     """
     known = [(licence, pairs) for licence, texts in notices.items() for pairs in map(word_pairs, texts) if pairs]
-    longest = max((len(pairs) for _, pairs in known), default=1)
-    strings = lambda values: F.array(*map(F.lit, values)).cast("array<string>")
-    telling = strings(sorted({p for _, pairs in known for p in telling_pairs(pairs, threshold)}))
-    parts = F.transform(F.sequence(F.lit(0), F.size("words") - 1, F.lit(STRIDE)), lambda i: F.struct(
-        i.alias("at"), F.slice("words", i + 1, STRIDE + longest + 1).alias("words")))
-    # one-element arrays keep Spark from working out the pairs once more for the filter
-    near = (docs.select("doc_id", _words("text").alias("words")).select("doc_id", F.inline(parts))
-            .select("doc_id", "at", "words", F.explode(F.array(_pairs("words"))).alias("pairs"))
-            .where(F.arrays_overlap("pairs", telling)))
+    stride = max([STRIDE, *(len(pairs) + 1 for _, pairs in known)])
+    # every part goes on to the end of the next one
+    parts = F.transform("parts", lambda part, i: F.struct(
+        (i * stride).alias("at"), F.split(F.trim(F.concat(part, F.coalesce(F.get("parts", i + 1), F.lit("")))), " ").alias("words")))
+    near = (docs.select("doc_id", _once(F.regexp_extract_all(_plain("text"), F.lit(f"(?:[^ ]+ ?){{1,{stride}}}"), 0), "parts"))
+            .select("doc_id", F.inline(parts)).select("doc_id", "at", "words", _once(_pairs("words"), "pairs"))
+            .where(F.arrays_overlap("pairs", _telling(notices, threshold))))
 
     def best_run(licence: str, notice: list[str]) -> Column:
-        own, n = strings(notice), len(notice)
+        own, n = _strings(notice), len(notice)
         starts = F.array_distinct(F.transform(F.array_intersect("pairs", own), lambda pair: (
             F.array_position("pairs", pair) - F.array_position(own, pair)).cast("int")))
         # other parts hold the runs that begin before or after this one
-        starts = F.filter(starts, lambda s: (s < STRIDE) & ((s >= 0) | (F.col("at") == 0)))
+        starts = F.filter(starts, lambda s: (s < stride) & ((s >= 0) | (F.col("at") == 0)))
 
         def run(start: Column) -> Column:
             begin, end = F.greatest(start, F.lit(0)), F.least(start + n, F.size("pairs"))
@@ -157,7 +174,7 @@ def _runs(docs: DataFrame, notices: Mapping[str, list[str]], threshold: float) -
     runs = F.filter(F.array(*(best_run(*notice) for notice in known)), lambda r: r["similarity"] >= threshold)
     better = lambda a, b: ((b["licence"] != a["licence"]) & (-b["before"] < a["end"]) & (-a["before"] < b["end"]) & (
         F.struct(b["similarity"], b["licence"]) > F.struct(a["similarity"], a["licence"])))
-    return (near.select("doc_id", "words", F.explode(F.array(runs)).alias("runs"))
+    return (near.select("doc_id", "words", _once(runs, "runs"))
             .select("doc_id", "words", F.explode(F.filter("runs", lambda a: ~F.exists("runs", lambda b: better(a, b)))).alias("run"))
             .select("doc_id", F.array_join(F.slice("words", 1 - F.col("run.before"), F.col("run.end") + F.col("run.before") + 1), " ")
                     .alias("text"), "run.similarity", "run.licence"))
@@ -173,7 +190,10 @@ def scan_licences(docs: DataFrame, notices: Mapping[str, list[str]] = NOTICES,
     Documents without a notice, null and empty texts have no row.
     Word pairs that a text repeats count each time. ``notices`` is a short list that goes to every task.
     """
-    docs = id_and_text(docs)
+    # only texts with a telling pair can hold a notice
+    docs = checkpoint_table(
+        id_and_text(docs).select("doc_id", "text", _once(_words("text"), "words"))
+        .where(F.arrays_overlap(_pairs("words"), _telling(notices, threshold))).drop("words"), "texts_to_compare")
     found = _whole_blocks(docs, notices, threshold).withColumn("run", F.lit(False)).unionByName(
         _runs(docs, notices, threshold).withColumn("run", F.lit(True)))
     return found.groupBy("doc_id", "licence").agg(
