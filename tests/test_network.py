@@ -1,10 +1,13 @@
 """Cores and importance of the co-appearance graph against plain loops."""
 
 import os
+import pickle
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from spindle.functions import link_blocks
 from spindle.operators import network
 from spindle.plans import graph
 from spindle.sources.tables import read_table
@@ -68,3 +71,30 @@ def test_names_and_empty_graph(spark, data_dir):
     assert ranked.count() == ranked.select("id").distinct().count() and ranked.where("name is not null").count() > 0
     none = spark.createDataFrame([], "line_id long, value string")
     assert network.core_numbers(none).count() == network.importance(none).count() == network.triangle_counts(none).count() == 0
+
+
+def test_cores_of_a_long_chain(spark):
+    """Its nodes fall one after the other from both ends, over more rounds than lie between two checkpoints."""
+    n = 2 * network.ROUNDS_PER_CHECKPOINT + 8
+    chain = spark.createDataFrame([(i, f"{i} {i + 1}") for i in range(n)], "line_id long, value string")
+    assert {tuple(r) for r in network.core_numbers(chain).collect()} == {
+        (str(i), 2 if 0 < i < n else 1, 1) for i in range(n + 1)}
+
+
+def _packed(n_blocks, block, links):
+    rows = [(block, a, b, 1) for a, b in links]
+    table = pa.table({c: pa.array(v, pa.int64()) for c, v in zip(("block", "node", "other", "w"), zip(*rows))})
+    return block, ("links", *pickle.loads(link_blocks.pack(n_blocks)(table)["links"][0].as_py()))
+
+
+def test_only_lowered_nodes_are_sent():
+    """Three nodes linked with two others: only the two are lowered, so only they are told about."""
+    links = [(a, b) for a in (0, 2, 4) for b in (1, 3)]
+    even, odd = _packed(2, 0, links), _packed(2, 1, [(b, a) for a, b in links])
+    play = link_blocks.play_round(link_blocks.lower_cores)
+    first = [list(play([block])) for block in (even, odd)]
+    told = [record for out in first for record in out if record[1][0] == "news"]
+    assert sorted(len(record[1][3]) for record in told) == [2, 3]
+    second = [list(play([block, out[0], *(r for r in told if r[0] == block[0])])) for block, out in zip((even, odd), first)]
+    # the two odd nodes have three links each and fall to 2, the even ones stay
+    assert [len(out) for out in second] == [1, 2] and second[1][1][1][3].tolist() == [2, 2]
