@@ -91,6 +91,16 @@ def lower_cores(links: Links, own: np.ndarray | None, seen: np.ndarray | None) -
     return own, own, falls, int(falls.sum())
 
 
+def pass_importance(base: float, damping: float, start: float) -> Callable:
+    """Scores made of ``base`` and what neighbours pass on; ``start`` is the first score per weight of a node's links."""
+    def update(links: Links, own: np.ndarray | None, seen: np.ndarray | None) -> tuple:
+        total = links.total(links.weight)
+        new = total * start if own is None else base + damping * links.total(links.weight * seen[links.near])
+        change = 1.0 if own is None else float(np.max(np.abs(new - own) / new))
+        return new, new / total, np.ones(len(new), bool), change
+    return update
+
+
 def node_values(records: Iterator) -> Iterator[tuple[bytes, bytes, bytes]]:
     """The nodes of a block, their numbers of links and their values."""
     found = {kind: data for _, (kind, *data) in records}

@@ -136,27 +136,15 @@ def importance(lines: DataFrame, tolerance: float = 1e-4) -> DataFrame:
     what is left, and the scores of nodes without links, go to all nodes alike. Scores add up to
     1. Rounds end when no score changes by more than ``tolerance`` of itself.
     """
-    pairs = _pieces(lines).where("size(pieces) > 1").select(
-        F.get("pieces", F.lit(0)).alias("a"), F.explode(F.expr("slice(pieces, 2, size(pieces) - 1)")).alias("b")).where("a <> b")
-    weights = checkpoint_table(
-        pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("w")).select("w", F.expr(
-            "inline(array(struct(a as id, b as other), struct(b as id, a as other)))"))
-        .groupBy("id", "other").agg(F.sum("w").alias("w")), "graph_weights")
-    totals = checkpoint_table(weights.groupBy("id").agg(F.sum("w").alias("total")), "graph_totals")
-    shares = checkpoint_table(weights.join(totals, "id").select("id", "other", (F.col("w") / F.col("total")).alias("share")),
-                              "graph_shares")
-    everyone = checkpoint_table(nodes(lines), "graph_nodes")
-    linked, total = totals.agg(F.count(F.lit(1)), F.sum("total")).first()
-    n = everyone.count()
+    numbered, blocks, n_blocks = _linked_blocks(lines)
+    n = numbered.count()
+    if not blocks:
+        return numbered.select("id", F.lit(1 / max(n, 1)).alias("score"))
+    sizes = blocks.map(lambda block: (len(block[1][1]), int(block[1][4].sum(dtype="int64"))))
+    linked, total = sizes.reduce(lambda a, b: (a[0] + b[0], a[1] + b[1]))
     # what each node gets from all others alike, which is all that nodes without links get
-    base = (1 - DAMPING) / max(n - DAMPING * (n - linked), 1)
+    base = (1 - DAMPING) / (n - DAMPING * (n - linked))
     # scores are near their solution if they follow the links' weights
-    start = F.col("total") * ((1 - base * (n - linked)) / (total or 1))
-    scores, change = totals.select("id", start.alias("score"), F.lit(1.0).alias("change")), 1.0
-    while linked and change > tolerance:
-        received = shares.join(scores.select("id", "score"), "id").groupBy(F.col("other").alias("id")).agg(
-            (F.sum(F.col("score") * F.col("share")) * DAMPING + base).alias("new"))
-        scores = checkpoint_table(received.join(scores, "id").select(
-            "id", F.col("new").alias("score"), (F.abs(F.col("new") - F.col("score")) / F.col("new")).alias("change")), "graph_scores")
-        change = scores.agg(F.max("change")).first()[0]
-    return everyone.join(scores, "id", "left").select("id", F.coalesce("score", F.lit(base)).alias("score"))
+    update = link_blocks.pass_importance(base, DAMPING, (1 - base * (n - linked)) / total)
+    return _settle(numbered, blocks, n_blocks, update, tolerance).select(
+        "id", F.coalesce("value", F.lit(base)).alias("score"))

@@ -98,3 +98,16 @@ def test_only_lowered_nodes_are_sent():
     second = [list(play([block, out[0], *(r for r in told if r[0] == block[0])])) for block, out in zip((even, odd), first)]
     # the two odd nodes have three links each and fall to 2, the even ones stay
     assert [len(out) for out in second] == [1, 2] and second[1][1][1][3].tolist() == [2, 2]
+
+
+def test_importance_of_few_nodes_without_links(spark):
+    lone = spark.createDataFrame([(1, "a"), (2, "b b")], "line_id long, value string")
+    assert {tuple(r) for r in network.importance(lone).collect()} == {("a", 0.5), ("b", 0.5)}
+
+
+def test_importance_is_sent_once_per_node_and_block():
+    """Three nodes linked with two others pass on three values and two, not one per link."""
+    links = [(a, b) for a in (0, 2, 4) for b in (1, 3)]
+    play = link_blocks.play_round(link_blocks.pass_importance(0.03, 0.85, 1 / 12))
+    told = [r for b in (_packed(2, 0, links), _packed(2, 1, [(b, a) for a, b in links])) for r in play([b]) if r[1][0] == "news"]
+    assert sorted(len(record[1][3]) for record in told) == [2, 3]
