@@ -63,9 +63,9 @@ def update_item_similarity(spark: SparkSession, base: str, since: int = NEW_SINC
     stored = spark.read.schema(moments.schema).parquet(
         write_parquet(moments, target or fresh_path(spark, "similarity_sums")))
     added = sim.co_rating_moments(lines, is_new)
-    # a pair stands once in either table; a sum over no ratings stays null
-    both = stored.withColumn("old", F.lit(True)).unionByName(added.withColumn("old", F.lit(False))).groupBy(*keys).agg(
-        *(F.sum(c).alias(c) for c in sums), *(F.max(F.when(F.col("old"), F.col(c))).alias(f"old_{c}") for c in sums))
+    # a pair stands at most once in either table, so each of its rows travels as it is; a sum over no ratings stays null
+    both = stored.select(*keys, *(F.col(c).alias(f"old_{c}") for c in sums)).join(added, keys, "full").select(
+        *keys, *(f"old_{c}" for c in sums), *(F.coalesce(F.col(f"old_{c}") + F.col(c), f"old_{c}", c).alias(c) for c in sums))
     score = lambda prefix: sim.cosine(*(F.col(prefix + c) for c in sums[:3]))
     return both.select(*keys, score("old_").alias("old_score"), F.coalesce("old_cnt", F.lit(0)).alias("old_num_pairs"),
                        score("").alias("score"), F.col("cnt").alias("num_pairs"))
