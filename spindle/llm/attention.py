@@ -3,21 +3,23 @@
 Each position attends to itself and to the tokens before it, back to the start
 of the previous block. Attention output and the current token choose weights
 for a fixed number of token distributions, whose weighted sum predicts the next
-token. A few texts shape the attention by gradient steps. What the model knows
-about each token, its distributions and the weights it favours, is then fitted to
-any number of texts by expectation maximisation: sums that do not depend on the order
-or grouping of texts. Probabilities sum to one over the vocabulary.
+token. All of the model is learnt from all texts, by sums that do not depend on their
+order or grouping: counts of which tokens come before and after each token shape the
+distributions and the attention, and expectation maximisation then fits each token's
+distributions and the weights it favours. Probabilities sum to one over the vocabulary.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 
 BLOCK = 16
-KEY, VALUE, EMBED, MIXTURE = 8, 7, 16, 32
+KEY, VALUE, MIXTURE = 8, 7, 32
+UNLIKE = 0.5  # how much attention prefers tokens that tell something else than the current one
 _CAUSAL = np.tri(BLOCK, 2 * BLOCK, BLOCK, dtype=np.float32)
 
 
@@ -149,93 +151,84 @@ def _add_rows(ids: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return ids[begin], np.add.reduceat(pairs, begin, axis=0).view(np.float32)
 
 
-class Learner:
-    """The model while it learns.
+def _before(inputs: np.ndarray, at: np.ndarray, tokens: np.ndarray, sums: np.ndarray) -> None:
+    """Count for each token which tokens come before it, in 64 buckets over two tables."""
+    bucket = (inputs[at].astype(np.uint32) * np.uint32(2654435761)) >> np.uint32(26)
+    np.add.at(sums, (bucket // MIXTURE, tokens, bucket % MIXTURE), np.float32(1))
 
-    ``tables`` holds what gradient steps change, ``spread`` the token
-    distributions. ``counts`` says how often each token occurs. Ids
-    ``vocabulary`` and above it mark start and padding.
-    """
 
-    def __init__(self, counts: np.ndarray, seed: int = 7):
-        rng = np.random.default_rng(seed)
-        self.vocabulary = len(counts)
-        normal = lambda *shape: rng.normal(0, 0.3, shape).astype(np.float32)
-        self.tables = {
-            "embed": normal(self.vocabulary + 2, EMBED), "query": normal(EMBED, KEY), "key": normal(EMBED, KEY),
-            "value": normal(EMBED, VALUE), "out": normal(VALUE, MIXTURE), "direct": normal(EMBED, MIXTURE),
-            "position": np.zeros((BLOCK, 2 * BLOCK), np.float32)}
-        common = (counts + 0.1).astype(np.float32)
-        self.spread = common[:, None] * np.exp(rng.normal(0, 1, (self.vocabulary, MIXTURE))).astype(np.float32)
-        self.spread /= self.spread.sum(0)
-        self.step, self.moments = 0, {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in self.tables.items()}
-
-    def study(self, tokens: np.ndarray, first: np.ndarray, shares: np.ndarray, rng: np.random.Generator,
-              batch: int = 384, rate: float = 0.02) -> None:
-        """One pass of gradient steps over texts given as in ``lay_out``.
-
-        Adds to ``shares`` how much of each token every distribution accounts for.
-        """
-        p, pad = self.tables, self.vocabulary + 1
-        inputs, at = lay_out(tokens, first, pad, self.vocabulary)
-        target = np.full(len(inputs), -1, np.int64)
-        target[at] = tokens
-        windows = np.arange(max(0, len(inputs) // BLOCK - 1))
-        # a window whose second block is padding predicts nothing
-        windows = windows[(target.reshape(-1, BLOCK)[1:] >= 0).any(1)] if len(windows) else windows
-        rng.shuffle(windows)
-        for low in range(0, len(windows), batch):
-            ids = inputs[windows[low:low + batch, None] * BLOCK + np.arange(2 * BLOCK)]
-            wanted = target[(windows[low:low + batch, None] + 1) * BLOCK + np.arange(BLOCK)]
-            real = wanted >= 0
-            e = p["embed"][ids]
-            own = e[:, BLOCK:]
-            q, k, v = own @ p["query"], e @ p["key"], e @ p["value"]
-            weight = np.exp(q @ k.transpose(0, 2, 1) + p["position"]) * _CAUSAL * (ids != pad)[:, None]
-            weight /= weight.sum(2, keepdims=True) + np.float32(1e-20)
-            mixed = weight @ v
-            choice = np.exp(mixed @ p["out"] + own @ p["direct"])
-            choice /= choice.sum(2, keepdims=True)
-            share = choice * self.spread[wanted]
-            share /= share.sum(2, keepdims=True)
-            seen, sums = _add_rows(wanted[real], share[real])
-            shares[seen] += sums
-            d = (choice - share) * (real[..., None] / np.float32(real.sum()))
-            d_mixed = d @ p["out"].T
-            d_weight = d_mixed @ v.transpose(0, 2, 1)
-            d_score = weight * (d_weight - (weight * d_weight).sum(2, keepdims=True))
-            d_q, d_k, d_v = d_score @ k, d_score.transpose(0, 2, 1) @ q, weight.transpose(0, 2, 1) @ d_mixed
-            flat = lambda x: x.reshape(-1, x.shape[-1])
-            d_e = d_k @ p["key"].T + d_v @ p["value"].T
-            d_e[:, BLOCK:] += d @ p["direct"].T + d_q @ p["query"].T
-            used, d_embed = _add_rows(ids.ravel(), flat(d_e))
-            gradients = {"embed": (used, d_embed), "query": (..., flat(own).T @ flat(d_q)),
-                         "key": (..., flat(e).T @ flat(d_k)), "value": (..., flat(e).T @ flat(d_v)),
-                         "out": (..., flat(mixed).T @ flat(d)), "direct": (..., flat(own).T @ flat(d)),
-                         "position": (..., d_score.sum(0))}
-            self.step += 1
-            for name, (rows, g) in gradients.items():
-                m, s = self.moments[name]
-                m[rows] += 0.1 * (g - m[rows])
-                s[rows] += 0.01 * (g * g - s[rows])
-                p[name][rows] -= rate * (m[rows] / (1 - 0.9 ** self.step)) / (
-                    np.sqrt(s[rows] / (1 - 0.99 ** self.step)) + 1e-8)
-
-    def model(self) -> Attention:
-        p = self.tables
-        value = np.hstack([p["embed"] @ p["value"], np.ones((self.vocabulary + 2, 1), np.float32)])
-        value[self.vocabulary + 1] = 0  # padding carries no weight
-        return Attention(p["embed"] @ p["query"], p["embed"] @ p["key"], value, p["embed"] @ p["direct"],
-                         np.where(_CAUSAL > 0, p["position"], np.float32(-1e9)).astype(np.float32), p["out"],
-                         self.spread)
-
-
-def train(tokens: np.ndarray, first: np.ndarray, vocabulary: int, epochs: int = 5, batch: int = 384,
-          seed: int = 7) -> Attention:
-    """Fit a model to texts given as in ``lay_out``; ids ``vocabulary`` and above it mark start and padding."""
-    learner, rng = Learner(np.bincount(tokens, minlength=vocabulary), seed), np.random.default_rng(seed)
+def _after(group: np.ndarray, inputs: np.ndarray, at: np.ndarray, tokens: np.ndarray, sums: np.ndarray) -> None:
+    """Count for each token the groups of the tokens right after it, and of those a little later."""
+    wanted = group[tokens]
+    for table, distances in zip(sums, ((0,), (1, 2, 4, 8))):
+        for distance in distances:  # the padding before each text is longer
+            np.add.at(table.reshape(-1), inputs[at - distance] * MIXTURE + wanted, np.float32(1))
+
+
+def _shares(before: np.ndarray, rounds: int = 60, seed: int = 7) -> np.ndarray:
+    """How much of each token every distribution accounts for, if tokens alike come after the same tokens.
+
+    Expectation maximisation on the counts of ``_before``.
+    """
+    counts, rng = np.hstack(list(before)), np.random.default_rng(seed)
+    spread = (counts.sum(1, keepdims=True) + 0.1) * np.exp(rng.normal(0, 1, (len(counts), MIXTURE)))
+    spread = (spread / spread.sum(0)).astype(np.float32)
+    choice = np.exp(rng.normal(0, 0.5, (counts.shape[1], MIXTURE))).astype(np.float32) / MIXTURE
+    for _ in range(rounds):
+        ratio = counts / (spread @ choice.T + np.float32(1e-12))
+        shares, choice = spread * (ratio @ choice), choice * (ratio.T @ spread) + np.float32(1e-9)
+        spread = shares + np.float32(1e-9)
+        spread /= spread.sum(0)
+        choice /= choice.sum(1, keepdims=True)
+    return shares
+
+
+def _first_model(shares: np.ndarray, after: np.ndarray) -> Attention:
+    """A model from the ``_shares`` of the tokens and the counts of ``_after``.
+
+    A token's value is how it shifts the groups that come later, in the directions that matter most over all
+    texts. Its key favours tokens that shift them much; its query looks for tokens that
+    shift them another way than itself.
+    """
+    right, later = after[0], after.sum(0)
+    usual = lambda counts: (counts.sum(0) + 1) / (counts.sum() + MIXTURE)
+    direct = np.log((right + 5 * usual(right)) / (right.sum(1, keepdims=True) + 5))
+    seen = (later + 50 * usual(later)) / (later.sum(1, keepdims=True) + 50)
+    shift = np.clip(np.log(seen / usual(later)), -3, 3)
+    main = np.linalg.eigh((shift.T * later.sum(1)) @ shift)[1][:, -VALUE:]
+    value = shift @ main
+    strength = 0.5 * np.log((seen * shift).sum(1, keepdims=True).clip(0) + 1e-3)
+    course = value / (np.linalg.norm(value, axis=1, keepdims=True) + 1)
+    query = np.hstack([np.ones_like(strength), UNLIKE * course])
+    key = np.hstack([strength, -course])
+    value = np.hstack([value, np.ones_like(strength)])
+    value[-1] = 0  # padding carries no weight
+    distance = np.arange(BLOCK, 2 * BLOCK)[:, None] - np.arange(2 * BLOCK)
+    tables = query, key, value, direct, np.where(_CAUSAL > 0, -0.1 * distance, -1e9), 4 * main.T
+    return Attention(*(table.astype(np.float32) for table in tables), _distributions(shares))
+
+
+def learn(vocabulary: int, total: Callable[[Callable[..., None], int], np.ndarray], epochs: int = 1) -> Attention:
+    """Fit a model to texts that are only seen through sums over all of them.
+
+    ``total(add, n)`` calls ``add(inputs, at, tokens, sums)`` for all texts, laid out as in ``lay_out`` in any number
+    of runs, and returns the total ``sums``: ``n`` tables with a row per token id. Ids ``vocabulary`` and
+    above it mark start and padding.
+    """
+    shares = _shares(total(_before, 2)[:, :vocabulary])
+    model = _first_model(shares, total(partial(_after, shares.argmax(1)), 2))
     for _ in range(epochs):
-        shares = np.zeros_like(learner.spread)
-        learner.study(tokens, first, shares, rng, batch)
-        learner.spread = _distributions(shares)
-    return learner.model()
+        model = model.fitted(total(model.expect, 3))
+    return model
+
+
+def train(tokens: np.ndarray, first: np.ndarray, vocabulary: int, epochs: int = 1, batch: int = 1024) -> Attention:
+    """``learn`` from texts in memory, given as in ``lay_out``, ``batch`` texts at a time."""
+    def total(add: Callable[..., None], n: int) -> np.ndarray:
+        sums = np.zeros((n, vocabulary + 2, MIXTURE), np.float32)
+        for low in range(0, len(first) - 1, batch):
+            bounds = first[low:low + batch + 1]
+            part = tokens[bounds[0]:bounds[-1]]
+            add(*lay_out(part, bounds - bounds[0], vocabulary + 1, vocabulary), part, sums)
+        return sums
+    return learn(vocabulary, total, epochs)

@@ -2,9 +2,8 @@
 
 The model mixes two predictions of every word: how often the word occurs in the
 training texts, and what a causal self-attention model expects of its subwords
-in context. Both learn from all training texts. The attention model starts from a
-few texts; then every task sums up what the model makes of its share of the corpus, and
-the sums of all tasks give the final model. Texts are cut into subwords once. The most frequent words
+in context. Both learn from all training texts: every task sums up what it finds in its
+share of the corpus, and the sums of all tasks give the model. Texts are cut into subwords once. The most frequent words
 (a fixed number) go to every task; a text's other words look their counts up
 through a join, so the vocabulary may grow with the corpus.
 """
@@ -12,7 +11,7 @@ through a join, so the vocabulary may grow with the corpus.
 from __future__ import annotations
 
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +19,13 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spindle.llm.attention import MIXTURE, Attention, lay_out, train
+from spindle.llm.attention import MIXTURE, Attention, lay_out, learn
 from spindle.llm.corpus import read_corpus
 from spindle.llm.packing import encoder, vocabulary_file
 from spindle.llm.words import Words, find_words, mix, range_hash, slices, text_bytes
 from spindle.session import checkpoint_table
 
 FREQUENT_WORDS = 1 << 17
-START_TEXTS = 300  # texts that the attention model starts from, before it goes through all of them
 ATTENTION_SHARE = 0.5
 END = np.uint64(0)  # stands for the end of a text among word hashes
 MERGE_AT = 1 << 18
@@ -47,7 +45,7 @@ def _token_lists(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return lists.flatten().to_numpy(zero_copy_only=False), np.append(0, np.cumsum(size))
 
 
-def _token_slices(batch: pa.RecordBatch, size: int = 1 << 19) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+def _token_slices(batch: pa.RecordBatch, size: int = 1 << 17) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Runs of rows with about ``size`` tokens, at least one row each, with their ``_token_lists``."""
     bounds = np.append(0, np.cumsum(batch.column("tokens").value_lengths().to_numpy(zero_copy_only=False)))
     at = 0
@@ -160,7 +158,7 @@ def _tokenised(ranks: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         subwords = Subwords(ranks)
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, size=1 << 19):
                 tokens, first = subwords.tokens(part.column("text"), find_words(part.column("text"), fold_case=True))
                 lists = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(tokens))
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("held_out"), lists],
@@ -206,34 +204,32 @@ def _score(openers: np.ndarray, model: Attention, frequent: np.ndarray, counts:
     return run
 
 
-def _expected(model: Attention):
+def _summed(add: Callable[..., None], tables: int, vocabulary: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((3, *model.direct.shape), np.float32)
-        pad = len(model.direct) - 1
+        sums = np.zeros((tables, vocabulary + 2, MIXTURE), np.float32)
         for batch in batches:
             for _, tokens, first in _token_slices(batch):
-                model.expect(*lay_out(tokens, first, pad, pad - 1), tokens, sums)
+                add(*lay_out(tokens, first, vocabulary + 1, vocabulary), tokens, sums)
         rows = sums.reshape(-1, MIXTURE)
         ids = np.flatnonzero(rows.any(1))
-        yield pa.RecordBatch.from_arrays([pa.array(ids), *map(pa.array, rows[ids].T.copy())],
-                                         ["id", *(f"c{i}" for i in range(MIXTURE))])
+        for part in np.array_split(ids, 1 + len(ids) // 10000):
+            yield pa.RecordBatch.from_arrays([pa.array(part), *map(pa.array, rows[part].T.copy())],
+                                             ["id", *(f"c{i}" for i in range(MIXTURE))])
     return run
 
 
-def learn_attention(training: DataFrame, vocabulary: int, texts: int = START_TEXTS) -> Attention:
-    """Train the attention model on the ``tokens`` of all texts.
-
-    It starts from at most ``texts`` of them, chosen by a hash of ``doc_id``.
-    """
-    sample = training.select("doc_id", "tokens").orderBy(F.xxhash64("doc_id"), "doc_id", "tokens").limit(texts).toArrow()
-    model = train(*_token_lists(sample.column("tokens").combine_chunks()), vocabulary)
+def learn_attention(training: DataFrame, vocabulary: int) -> Attention:
+    """Train the attention model on the ``tokens`` of all texts."""
     columns = [f"c{i}" for i in range(MIXTURE)]
-    found = training.select("tokens").mapInArrow(
-        _expected(model), ", ".join(["id long", *(f"{c} float" for c in columns)])).groupBy("id").agg(
-        *(F.sum(c).cast("float").alias(c) for c in columns)).toArrow()  # at most three rows per token
-    sums = np.zeros((3 * len(model.direct), MIXTURE), np.float32)
-    sums[found.column("id").to_numpy()] = np.column_stack([found.column(c).to_numpy() for c in columns])
-    return model.fitted(sums.reshape(3, -1, MIXTURE))
+
+    def total(add: Callable[..., None], tables: int) -> np.ndarray:
+        found = training.select("tokens").mapInArrow(
+            _summed(add, tables, vocabulary), ", ".join(["id long", *(f"{c} float" for c in columns)])).groupBy("id").agg(
+            *(F.sum(c).cast("float").alias(c) for c in columns)).toArrow()  # at most a row per token and table
+        sums = np.zeros((tables * (vocabulary + 2), MIXTURE), np.float32)
+        sums[found.column("id").to_numpy()] = np.column_stack([found.column(c).to_numpy() for c in columns])
+        return sums.reshape(tables, -1, MIXTURE)
+    return learn(vocabulary, total)
 
 
 def score_texts(docs: DataFrame, held_out: Column, tokenizer_dir: str | None = None) -> DataFrame:

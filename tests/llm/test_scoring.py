@@ -75,13 +75,25 @@ def test_attention_learns_from_texts_beyond_its_start(spark, data_dir):
 
     def held_out_score(training):
         lay = lay_out(tokens, first, size + 1, size)
-        return learn_attention(training, size, 20).log_probability(*lay, tokens, np.ones(size, bool))[0].mean()
+        return learn_attention(training, size).log_probability(*lay, tokens, np.ones(size, bool))[0].mean()
 
     training = texts.where("not held_out")
-    beginning = training.orderBy(F.xxhash64("doc_id"), "doc_id").limit(20)  # the texts it starts from
+    beginning = training.orderBy(F.xxhash64("doc_id"), "doc_id").limit(20)
     assert held_out_score(training) > held_out_score(beginning) + 0.1
 
 
+def test_every_part_of_the_attention_learns_from_all_texts(spark):
+    # made-up tokens: every seventh text holds others than the rest, in an order of its own
+    texts = [[(i + j * (1 + i % 3)) % 20 + 20 * (i % 7 == 0) for j in range(30)] for i in range(700)]
+    rows = lambda kept: spark.createDataFrame([(i, t) for i, t in enumerate(texts) if kept(i)], "doc_id long, tokens array<int>")
+    last = spark.range(700).orderBy(F.xxhash64("id").desc()).first().id  # a sample by hash would take it last
+    whole, part = learn_attention(rows(lambda i: True), 40), learn_attention(rows(lambda i: i != last), 40)
+    for name in ("key", "value", "query", "out", "direct", "spread"):
+        assert not np.array_equal(getattr(whole, name), getattr(part, name)), name
+    again = learn_attention(rows(lambda i: True).repartition(5), 40)
+    assert again.value == pytest.approx(whole.value, abs=1e-4)
+
+
 def test_scores_equal_plain_attention():
     """Every token on its own, with explicit sums over the tokens it can see."""
     rng = np.random.default_rng(3)
